@@ -65,10 +65,11 @@ def clean_bulk(raw_bulk: DataFrame) -> DataFrame:
 def one_per_reading(readings: DataFrame) -> DataFrame:
     """One row per (link_id, measurement_date).
 
-    Repeats of a reading carry the same values once cleaned; taking the
-    smallest (speed, travel_time) keeps the choice deterministic. This is a
-    hash aggregate with a map-side partial step, so repeats collapse before
-    the shuffle.
+    Repeats of a reading usually carry the same values, but a feed can hold
+    two different readings for one link and time; the whole reading with the
+    smallest speed, then travel time, is kept, so the choice is deterministic.
+    This is a hash aggregate with a map-side partial step, so repeats
+    collapse before the shuffle.
     """
     picked = readings.groupBy(*READING_KEY).agg(F.min(F.struct("speed", "travel_time")).alias("r"))
     return picked.select("link_id", F.col("r.speed").alias("speed"), F.col("r.travel_time").alias("travel_time"), "measurement_date")

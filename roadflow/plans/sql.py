@@ -29,10 +29,11 @@ TYPED_FEED = (
 # Clean feed readings, repeats kept.
 CLEAN_FEED = f"SELECT link_id, speed, travel_time, measurement_date FROM ({TYPED_FEED}) WHERE {VALID}"
 
-# Clean feed readings, one per (link_id, measurement_date).
+# Clean feed readings, one per (link_id, measurement_date): the whole reading
+# with the smallest speed, then the smallest travel time.
 FEED_READINGS = (
-    "SELECT link_id, min(speed) AS speed, min(travel_time) AS travel_time, measurement_date "
-    f"FROM ({CLEAN_FEED}) GROUP BY link_id, measurement_date"
+    f"SELECT link_id, speed, travel_time, measurement_date FROM ({CLEAN_FEED}) "
+    "QUALIFY row_number() OVER (PARTITION BY link_id, measurement_date ORDER BY speed, travel_time) = 1"
 )
 
 US_TIME = (
