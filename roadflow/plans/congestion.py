@@ -231,3 +231,17 @@ FEED_QUALITY_SQL = (
     "SELECT file_name, max(landed_at) AS landed_at, count(*) AS line_count, "
     "count(*) FILTER (WHERE status IS NOT NULL AND status <> '-101') AS not_error FROM feed_rows GROUP BY file_name"
 )
+
+CONGESTION_DAY_REPLAY_SQL = (
+    "WITH hrs AS (SELECT unnest(generate_series(TIMESTAMP '2022-02-16 00:00:00', TIMESTAMP '2022-02-16 23:00:00', INTERVAL 1 HOUR)) AS as_of), "
+    f"t AS (SELECT h.as_of, r.link_id, r.speed FROM hrs h JOIN ({FEED_READINGS}) r "
+    "ON r.measurement_date > h.as_of - INTERVAL 2 HOUR AND r.measurement_date <= h.as_of), "
+    "s AS (SELECT t.as_of, t.link_id, l.borough, median(t.speed) AS speed_median FROM t JOIN road_links l ON l.link_id = t.link_id GROUP BY ALL), "
+    "b AS (SELECT h.as_of, x.link_id, quantile_disc(x.speed, 0.25) AS q1, quantile_disc(x.speed, 0.75) AS q3 FROM hrs h "
+    "JOIN speed_history x ON x.measurement_date > TIMESTAMP '2022-02-02 00:00:00' AND x.measurement_date <= h.as_of "
+    "AND dayofweek(x.measurement_date) = 3 AND hour(x.measurement_date) = hour(h.as_of) GROUP BY ALL) "
+    "SELECT s.as_of, s.link_id, s.borough, s.speed_median, b.q1, b.q3, "
+    "CASE WHEN b.q1 IS NULL THEN NULL WHEN s.speed_median < b.q1 THEN 'Very heavy traffic' "
+    "WHEN s.speed_median <= b.q3 THEN 'Heavy traffic' ELSE 'Fluid traffic' END AS traffic "
+    "FROM s LEFT JOIN b ON b.as_of = s.as_of AND b.link_id = s.link_id"
+)
