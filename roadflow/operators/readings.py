@@ -18,7 +18,7 @@ READING_KEY = ("link_id", "measurement_date")
 READING_COLUMNS = ("link_id", "speed", "travel_time", "measurement_date")
 
 
-def cast_readings(raw: DataFrame, time: Column) -> DataFrame:
+def cast_readings(raw: DataFrame, time: Column, carry: tuple = ()) -> DataFrame:
     """Typed reading columns next to the raw status; ``time`` gives measurement_date."""
     return raw.select(
         whole_number("id", "bigint").alias("link_id"),
@@ -26,6 +26,7 @@ def cast_readings(raw: DataFrame, time: Column) -> DataFrame:
         whole_number("travel_time", "int").alias("travel_time"),
         F.col("status"),
         time.alias("measurement_date"),
+        *carry,
     )
 
 
@@ -51,10 +52,13 @@ def to_canonical(df: DataFrame) -> DataFrame:
     return df.select(*READING_COLUMNS)
 
 
-def clean_feed(raw_feed: DataFrame, keep_status: bool = False) -> DataFrame:
-    """Landed feed lines to canonical readings; failing lines are dropped, repeats kept."""
-    typed = valid_readings(cast_readings(raw_feed, F.col("data_as_of")))
-    return typed.select(*READING_COLUMNS, "status") if keep_status else to_canonical(typed)
+def clean_feed(raw_feed: DataFrame, keep_status: bool = False, carry: tuple = ()) -> DataFrame:
+    """Landed feed lines to canonical readings; failing lines are dropped, repeats kept.
+
+    ``carry`` names raw columns (such as the landed file's name) kept as they are.
+    """
+    typed = valid_readings(cast_readings(raw_feed, F.col("data_as_of"), carry))
+    return typed.select(*READING_COLUMNS, *(["status"] if keep_status else []), *carry)
 
 
 def clean_bulk(raw_bulk: DataFrame) -> DataFrame:
