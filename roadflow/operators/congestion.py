@@ -302,3 +302,38 @@ def congestion_day_replay(
     out = stats.join(base, ["as_of", "link_id"], "left")
     out = out.withColumn("traffic", congestion_class(F.col("speed_median"), F.col("q1"), F.col("q3")))
     return out.select("as_of", "link_id", "borough", "speed_median", "q1", "q3", "traffic")
+
+
+KMH = "km/h"
+
+
+def kpi_labels(status: DataFrame) -> DataFrame:
+    """The live page's six texts from classified links: three speeds with unit and three captions.
+
+    One aggregation gives the km/h figures of :func:`network_kpis` and the
+    slowest and fastest links of :func:`extreme_links`; captions name where
+    they were taken and how many links the mean covers.
+    """
+    one = status.agg(
+        F.min(to_kmh(F.col("speed_min"))).alias("min_kmh"),
+        F.bround(F.avg(to_kmh(F.col("speed_mean"))), 0).alias("mean_kmh"),
+        F.max(to_kmh(F.col("speed_max"))).alias("max_kmh"),
+        F.count(F.lit(1)).alias("links"),
+        F.min(F.struct(to_kmh(F.col("speed_min")).alias("k"), F.col("link_id"), F.col("borough"))).alias("s"),
+        F.min(F.struct((-to_kmh(F.col("speed_max"))).alias("k"), F.col("link_id"), F.col("borough"))).alias("f"),
+    )
+
+    def speed(c):
+        return F.when(F.col(c).isNotNull(), F.format_string(f"%s {KMH}", F.col(c).cast("string")))
+
+    def taken(c):
+        return F.when(F.col(f"{c}.link_id").isNotNull(), F.format_string("Taken in %s (Link ID: %s)", F.col(f"{c}.borough"), F.col(f"{c}.link_id").cast("string")))
+
+    return one.select(
+        speed("min_kmh").alias("min_label"),
+        speed("mean_kmh").alias("mean_label"),
+        speed("max_kmh").alias("max_label"),
+        taken("s").alias("slowest_caption"),
+        F.format_string("Average of %s observations", F.col("links").cast("string")).alias("links_caption"),
+        taken("f").alias("fastest_caption"),
+    )

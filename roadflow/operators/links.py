@@ -37,6 +37,16 @@ def split_by_variants(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return candidates.join(one, "id", "left_semi"), candidates.join(one, "id", "left_anti")
 
 
+def link_ids(links: DataFrame) -> DataFrame:
+    """Distinct link ids of the dimension."""
+    return links.select("link_id").distinct()
+
+
+def merge_candidates(single: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Ids with one variant together with the chosen variant of ids with several."""
+    return single.unionByName(chosen)
+
+
 def best_polyline(candidates: DataFrame) -> DataFrame:
     """Per id, the variant with the fewest backslashes; ties to the smallest polyline, then borough.
 

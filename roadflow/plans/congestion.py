@@ -78,6 +78,11 @@ def network_status(spark: SparkSession, data_dir: str, borough: str | None = Non
     return C.network_status(Tables(spark, data_dir).road_links, status)
 
 
+def congestion_kpi_labels(spark: SparkSession, data_dir: str, borough: str | None = None, traffic: str | None = None, **params) -> DataFrame:
+    """The live page's KPI texts: min, mean and max km/h and where they were taken."""
+    return C.kpi_labels(C.filter_status(live_congestion(spark, data_dir, **params), borough, traffic))
+
+
 def congestion_by_borough(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Live links per borough and class, unclassified links included."""
     return C.congestion_by_borough(live_congestion(spark, data_dir, **params))
@@ -245,3 +250,12 @@ CONGESTION_DAY_REPLAY_SQL = (
     "WHEN s.speed_median <= b.q3 THEN 'Heavy traffic' ELSE 'Fluid traffic' END AS traffic "
     "FROM s LEFT JOIN b ON b.as_of = s.as_of AND b.link_id = s.link_id"
 )
+
+CONGESTION_KPI_LABELS_SQL = (
+    "WITH c AS (" + LIVE_CONGESTION_SQL + "), k AS (" + CONGESTION_KPIS_SQL + "), e AS (" + EXTREME_LINKS_SQL + ") "
+    "SELECT k.min_kmh::VARCHAR || ' km/h' AS min_label, k.mean_kmh::VARCHAR || ' km/h' AS mean_label, "
+    "k.max_kmh::VARCHAR || ' km/h' AS max_label, "
+    "(SELECT 'Taken in ' || borough || ' (Link ID: ' || link_id::VARCHAR || ')' FROM e WHERE which = 'slowest') AS slowest_caption, "
+    "'Average of ' || k.links::VARCHAR || ' observations' AS links_caption, "
+    "(SELECT 'Taken in ' || borough || ' (Link ID: ' || link_id::VARCHAR || ')' FROM e WHERE which = 'fastest') AS fastest_caption FROM k"
+)

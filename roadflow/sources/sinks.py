@@ -41,6 +41,20 @@ def write_feed_json(df: DataFrame, target: str, by_link: bool = True) -> str:
     return target
 
 
+def to_records(df: DataFrame) -> DataFrame:
+    """Each row as one JSON object text, the form a web client takes."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.to_json(F.struct(*df.columns)).alias("record"))
+
+
+def links_for_database(links: DataFrame) -> DataFrame:
+    """The link dimension with its vertex array as JSON text, for a store without array columns."""
+    from pyspark.sql import functions as F
+
+    return links.withColumn("points", F.to_json("points"))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
