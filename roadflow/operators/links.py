@@ -84,19 +84,28 @@ def normalize_borough(c) -> "F.Column":
     return F.initcap(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
-def build_links(raw_bulk: DataFrame, trim_ids=DEFAULT_TRIM_IDS) -> tuple[DataFrame, DataFrame]:
-    """The link dimension and its rejects, from the bulk export.
+def link_geometries(raw_bulk: DataFrame, trim_ids=DEFAULT_TRIM_IDS) -> DataFrame:
+    """Per export id: the chosen variant's borough, its repaired polyline and decoded points.
 
-    Per id: the repaired polyline of the chosen variant and that variant's
-    borough; decoded vertices and length in miles. Ids whose polyline does
-    not decode or whose borough is NULL go to the rejects with a reason.
+    One row per id; ``points`` is NULL when the repaired polyline does not
+    decode. This is the small per-link table the dimension and its rejects
+    both come from.
     """
     best = best_polyline(link_candidates(raw_bulk))
     repaired = repair_polylines(best, trim_ids).join(best.select("id", "borough"), "id")
-    with_pts = repaired.select(
+    return repaired.select(
         F.col("id").alias("link_id"), "borough", F.col("repaired").alias("encoded_poly_line")
     ).withColumn("points", polyline.decode("encoded_poly_line"))
-    good = with_pts.filter(F.col("points").isNotNull() & F.col("borough").isNotNull())
+
+
+def dimension_from(geometries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The link dimension and its rejects from :func:`link_geometries`.
+
+    Ids whose polyline does not decode or whose borough is NULL go to the
+    rejects with a reason; the others get a normalised borough and their
+    length in miles.
+    """
+    good = geometries.filter(F.col("points").isNotNull() & F.col("borough").isNotNull())
     links = good.select(
         "link_id",
         normalize_borough("borough").alias("borough"),
@@ -105,12 +114,17 @@ def build_links(raw_bulk: DataFrame, trim_ids=DEFAULT_TRIM_IDS) -> tuple[DataFra
         "encoded_poly_line",
     )
     reason = F.when(F.col("encoded_poly_line").isNull(), "null_polyline").when(F.col("points").isNull(), "malformed_polyline").otherwise("null_borough")
-    rejects = with_pts.filter(F.col("points").isNull() | F.col("borough").isNull()).select(
+    rejects = geometries.filter(F.col("points").isNull() | F.col("borough").isNull()).select(
         "link_id", "borough", "encoded_poly_line", reason.alias("reason")
     )
     return links, rejects
 
 
+def build_links(raw_bulk: DataFrame, trim_ids=DEFAULT_TRIM_IDS) -> tuple[DataFrame, DataFrame]:
+    """The link dimension and its rejects, straight from the bulk export."""
+    return dimension_from(link_geometries(raw_bulk, trim_ids))
+
+
 def dimension_checks(links: DataFrame, max_polyline_chars: int = 255) -> DataFrame:
     """Constraint violations of a built dimension: duplicate ids and polylines, long polylines."""
     return links.agg(
