@@ -8,11 +8,12 @@ aggregations on ``link_id`` and the join of the two per-link results.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import dow, hour_start, to_datetime, ts_literal
 from roadflow.operators.quantiles import discrete_quantile, median
+from roadflow.operators.ranking import first_by_time
 from roadflow.operators.readings import one_per_reading
 
 VERY_HEAVY = "Very heavy traffic"
@@ -231,16 +232,14 @@ def congestion_by_borough(status: DataFrame) -> DataFrame:
 
 
 def newest(window_readings: DataFrame, n: int = 50_000) -> DataFrame:
-    """The n newest readings (ties to the smaller link), numbered from 1.
+    """The n newest readings (ties to the smaller link), numbered from 1 as recency.
 
-    The limit runs as a distributed top-k: each partition keeps its n best
-    rows before one task merges them, so the single task sees at most
-    n x partitions rows however large the input is.
+    Selected hour by hour (:func:`first_by_time`): no task ranks more than
+    one hour of readings, however large n is.
     """
     order = [F.col("measurement_date").desc(), F.col("link_id").asc()]
-    top = window_readings.orderBy(*order).limit(n)
-    numbered = top.withColumn("recency", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select("recency", "link_id", "speed", "travel_time", "measurement_date")
+    top = first_by_time(window_readings, n, order, descending=True, rank_col="recency")
+    return top.select(F.col("recency").cast("int").alias("recency"), "link_id", "speed", "travel_time", "measurement_date")
 
 
 def slot_baselines_all(history: DataFrame, as_of_day, days_ago: int = DEFAULT_DAYS_AGO) -> DataFrame:

@@ -6,6 +6,7 @@ the same results in plain SQL for the default parameters.
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,49 @@ def congestion_day_replay(
     return C.congestion_day_replay(_clean(t), t.road_links, t.speed_history, day, hours, days_ago)
 
 
+@dataclass
+class LivePage:
+    """Everything the live page shows, from one classification."""
+
+    status: DataFrame
+    kpis: DataFrame
+    labels: DataFrame
+    extremes: DataFrame
+    network: DataFrame
+    by_borough: DataFrame
+
+
+def live_page(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=C.DEFAULT_AS_OF,
+    hours: int = C.DEFAULT_HOURS,
+    days_ago: int = C.DEFAULT_DAYS_AGO,
+    borough: str | None = None,
+    traffic: str | None = None,
+    target: str | None = None,
+) -> LivePage:
+    """Classify once, store the result, and derive every summary of the page from it.
+
+    The classified links (one row per live link) are written to ``target``
+    (a fresh folder under the shared checkpoint folder by default) so the
+    summaries read that small table instead of repeating the classification.
+    """
+    t = Tables(spark, data_dir)
+    target = target or work_dir(spark, "live_page")
+    write_table(C.live_congestion(_clean(t), t.road_links, t.speed_history, as_of, hours, days_ago), target)
+    status = spark.read.parquet(target)
+    shown = C.filter_status(status, borough, traffic)
+    return LivePage(
+        status=status,
+        kpis=C.network_kpis(shown),
+        labels=C.kpi_labels(shown),
+        extremes=C.extreme_links(shown),
+        network=C.network_status(t.road_links, shown),
+        by_borough=C.congestion_by_borough(status),
+    )
+
+
 class CongestionRefresher:
     """Re-classifies live congestion for successive as_of times, reusing the slot baseline.
 

@@ -12,7 +12,7 @@ from roadflow.operators import incremental as I
 from roadflow.operators.readings import READING_COLUMNS, clean_feed, one_per_reading
 from roadflow.plans.sql import FEED_READINGS, TYPED_FEED, VALID
 from roadflow.schemas import READING
-from roadflow.session import per_key_limit, work_dir
+from roadflow.session import work_dir
 from roadflow.sources.files import FEED_TIME_FORMAT
 from roadflow.sources.sinks import path_exists, write_feed_json, write_table
 from roadflow.sources.tables import Tables
@@ -43,10 +43,11 @@ def catch_up_new_readings(
     writes files under new names. The returned rows are read back from them.
     """
     t = Tables(spark, data_dir)
-    rows = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links, cap)
+    # The uncapped rows feed both the hourly counts and the ranking of the cap.
+    fresh = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links, cap=None).persist()
     target = target or work_dir(spark, "catch_up")
-    with per_key_limit(spark, cap):
-        write_feed_json(rows, target, by_link=True)
+    write_feed_json(I.cap_oldest(fresh, cap), target, by_link=True)
+    fresh.unpersist()
     return read_feed_json(spark, target)
 
 
@@ -67,8 +68,7 @@ def catch_up_until_current(spark: SparkSession, data_dir: str, cap: int = I.CATC
         marks = spark.read.parquet(f"{target}/marks/round={rounds}")
         found = I.new_readings(candidates, marks, include_new_links=True, cap=cap)
         out = f"{target}/history/round={rounds + 1}"
-        with per_key_limit(spark, cap):
-            write_table(found, out)
+        write_table(found, out)
         appended = spark.read.parquet(out)
         if appended.isEmpty():
             break

@@ -6,7 +6,6 @@ can reach, so that a lost executor never takes written data with it.
 """
 
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,30 +47,3 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/roadflow/{name}-{uuid.uuid4().hex}"
 
-
-WINDOW_GROUP_LIMIT_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Set a SQL setting for the actions run inside the block, then restore it."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
-def per_key_limit(spark: SparkSession, limit: int):
-    """Let Spark cut ``row_number() <= limit`` per key before the shuffle.
-
-    Spark applies that cut (a window group limit) only up to a threshold of
-    1,000 rows per key by default; raising it to the limit keeps a busy key
-    from sending all its rows to one task.
-    """
-    current = int(spark.conf.get(WINDOW_GROUP_LIMIT_KEY, "1000"))
-    return session_conf(spark, WINDOW_GROUP_LIMIT_KEY, str(max(current, int(limit))))

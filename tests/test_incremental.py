@@ -31,7 +31,7 @@ def test_feed_batch_load_is_idempotent(spark, data_root, scratch):
 def test_catch_up_rerun_and_cap(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     all_rows = P.catch_up_until_current(spark, d, target=scratch + "/a")
-    capped = P.catch_up_until_current(spark, d, cap=7, target=scratch + "/b")
+    capped = P.catch_up_until_current(spark, d, cap=40, target=scratch + "/b")
     assert keys(all_rows) == keys(capped)
     assert capped.first().rounds > all_rows.first().rounds
     t = Tables(spark, d)
@@ -73,3 +73,25 @@ def test_history_dedup_keeps_smallest_id(spark, data_root, scratch):
     assert out.count() == h.select("link_id", "measurement_date").distinct().count()
     smallest = h.groupBy("link_id", "measurement_date").agg(F.min("id_measurement").alias("id_measurement"))
     assert out.join(smallest, ["link_id", "measurement_date", "id_measurement"], "left_anti").count() == 0
+
+
+def test_small_caps_and_pages_match_sql(spark, data_root):
+    from oracle import assert_same, duck
+    from roadflow.operators import congestion as C
+    from roadflow.plans import congestion as PC
+    from roadflow.plans.sql import FEED_READINGS
+
+    d = f"{data_root}/sf0.01"
+    con = duck(d)
+    t = Tables(spark, d)
+    capped = I.new_readings(P.healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), cap=7)
+    assert_same(capped, con, P.CATCH_UP_NEW_READINGS_SQL.replace("<= 50000", "<= 7"))
+    page = I.page_oldest(P.healthy_candidates(t.feed_rows).unionByName(P.healthy_candidates(t.feed_rows)).distinct(), limit=20, offset=35)
+    sql = (
+        "SELECT row_number() OVER (ORDER BY measurement_date, link_id) AS seq, link_id, speed, travel_time, measurement_date "
+        f"FROM ({P.HEALTHY_CANDIDATES}) QUALIFY seq > 35 AND seq <= 55"
+    )
+    assert_same(page, con, sql)
+    newest = C.newest(PC.trailing_readings(spark, d), 9)
+    assert_same(newest, con, PC.NEWEST_READINGS_SQL.replace("<= 50000", "<= 9"))
+    assert FEED_READINGS

@@ -29,3 +29,16 @@ def test_refresher_reuses_and_matches(spark, data_root, scratch):
 
     for got, as_of in ((a, first_time), (b, later_same_slot), (c, next_slot)):
         assert rows(got) == rows(C.live_congestion(clean, t.road_links, t.speed_history, as_of))
+
+
+def test_live_page_matches_separate_jobs(spark, data_root, scratch):
+    from roadflow.plans import congestion as P
+
+    d = f"{data_root}/sf0.01"
+    page = P.live_page(spark, d, target=scratch)
+    assert rows(page.status) == rows(P.live_congestion(spark, d))
+    assert rows(page.kpis) == rows(P.congestion_kpis(spark, d))
+    assert rows(page.labels) == rows(P.congestion_kpi_labels(spark, d))
+    assert rows(page.extremes) == rows(P.extreme_links(spark, d))
+    assert sorted(map(repr, page.network.collect())) == sorted(map(repr, P.network_status(spark, d).collect()))
+    assert sorted(map(repr, page.by_borough.collect())) == sorted(map(repr, P.congestion_by_borough(spark, d).collect()))
