@@ -149,7 +149,7 @@ def model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(train, test, _events(t))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 SCHEDULE_GAMES_SQL = (
     "WITH doc AS (SELECT payload FROM game_schedule ORDER BY fetched_at DESC LIMIT 1), "

@@ -1,6 +1,6 @@
-"""Shared SQL fragments of the reference SQL that states what jobs return.
+"""Shared fragments of the expected-result SQL that states what jobs return.
 
-The reference SQL is plain SQL over the stored tables registered as views
+The expected-result SQL is plain SQL over the stored tables registered as views
 under their names; tests run it on DuckDB and compare it with the Spark job.
 """
 

@@ -1,4 +1,4 @@
-"""Comparing a Spark job with reference SQL run on DuckDB over the same tables."""
+"""Comparing a Spark job with expected-result SQL run on DuckDB over the same tables."""
 
 import math
 import os

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import geodesy, polyline
 from roadflow.operators import congestion as C
 from roadflow.operators import history as H
-from test_geometry import decode as reference_decode
+from test_geometry import decode as plain_decode
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -44,11 +44,11 @@ def test_polyline_round_trip(spark, shapes):
 
 @SETTINGS
 @given(st.lists(st.text(alphabet=st.characters(min_codepoint=32, max_codepoint=130), max_size=15), min_size=1, max_size=30))
-def test_decode_matches_reference_on_any_text(spark, texts):
+def test_decode_matches_plain_decoder_on_any_text(spark, texts):
     rows = list(enumerate(texts))
     df = spark.createDataFrame(rows, "i int, p string").select("i", polyline.decode("p").alias("pts"))
     for r in df.collect():
-        want = reference_decode(texts[r.i])
+        want = plain_decode(texts[r.i])
         got = None if r.pts is None else [(p.latitude, p.longitude) for p in r.pts]
         assert got == want
 
