@@ -203,3 +203,24 @@ def slice_summary(series: DataFrame, kept: DataFrame, sliced: DataFrame, fences:
         "speed_mean",
         "speed_max",
     )
+
+
+def hour_coverage(rows: DataFrame) -> DataFrame:
+    """Per link and date: readings, clock hours with readings, and the longest run of quiet hours.
+
+    The set of hours of one link and day has at most 24 elements, so the run
+    is found with array functions on that set, after a grouped aggregate.
+    """
+    day = rows.groupBy("link_id", F.to_date("measurement_date").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.array_sort(F.collect_set(F.hour("measurement_date"))).alias("hours"),
+    )
+    edges = F.concat(F.array(F.lit(-1)), F.col("hours"), F.array(F.lit(24)))
+    gaps = F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda i: edges[i] - edges[i - 1] - 1)
+    return day.select(
+        "link_id",
+        "reading_date",
+        "readings",
+        F.size("hours").cast("int").alias("hours_with_readings"),
+        F.array_max(gaps).cast("int").alias("longest_quiet_hours"),
+    )

@@ -124,6 +124,11 @@ def daily_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_link_summary(_history(spark, data_dir))
 
 
+def link_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link and day: readings, hours with readings and the longest run of hours without any."""
+    return H.hour_coverage(_history(spark, data_dir))
+
+
 def borough_daily_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean stored speed per borough, with reading and link counts."""
     t = Tables(spark, data_dir)
@@ -196,3 +201,11 @@ BOROUGH_DAILY_SPEED_SQL = (
     "count(DISTINCT h.link_id) AS links, avg(h.speed) AS speed_mean "
     "FROM speed_history h JOIN road_links l ON l.link_id = h.link_id GROUP BY ALL"
 )
+
+LINK_HOUR_COVERAGE_SQL = (
+    "WITH d AS (SELECT link_id, CAST(measurement_date AS DATE) AS reading_date, count(*) AS readings, "
+    "list_sort(list_distinct(list(hour(measurement_date)))) AS hs FROM speed_history GROUP BY ALL), "
+    "e AS (SELECT *, list_concat([-1], hs, [24]) AS edges FROM d) "
+    "SELECT link_id, reading_date, readings, CAST(len(hs) AS INTEGER) AS hours_with_readings, "
+    "CAST(list_max(list_transform(range(1, len(edges)), lambda i: edges[i + 1] - edges[i] - 1)) AS INTEGER) AS longest_quiet_hours FROM e"
+)

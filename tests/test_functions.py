@@ -133,3 +133,11 @@ def test_extreme_links_locate_by_their_own_speed(spark):
     assert C.extreme_links(empty).count() == 0
     k = C.network_kpis(empty.withColumn("last_observation", F.lit(None).cast("timestamp_ntz"))).first()
     assert k.links == 0 and k.min_kmh is None
+
+
+def test_hour_coverage_quiet_runs(spark):
+    rows = [(1, dt.datetime(2022, 1, 1, 0, 5)), (1, dt.datetime(2022, 1, 1, 23, 50)), (1, dt.datetime(2022, 1, 1, 23, 55)),
+            (2, dt.datetime(2022, 1, 1, 5, 0))]
+    df = spark.createDataFrame([(k, 10.0, t) for k, t in rows], "link_id long, speed double, measurement_date timestamp_ntz")
+    got = sorted((r.link_id, r.readings, r.hours_with_readings, r.longest_quiet_hours) for r in H.hour_coverage(df).collect())
+    assert got == [(1, 3, 2, 22), (2, 1, 1, 18)]
