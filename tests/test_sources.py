@@ -65,3 +65,18 @@ def test_bulk_csv_reader_by_header_name(spark, scratch):
 
     loaded = ingest.load_bulk_export(raw, dry_run=True).collect()
     assert [(r.link_id, r.speed, r.travel_time, r.measurement_date) for r in loaded] == [(7, 18.4, 60, dt.datetime(2022, 2, 17, 0, 30))]
+
+
+def test_rejects_and_loaded_rows_cover_the_export(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from roadflow.operators.readings import clean_bulk
+    from roadflow.plans import ingest
+    from roadflow.sources.tables import Tables
+
+    d = f"{data_root}/odd"
+    raw = Tables(spark, d).speed_csv
+    rejected = ingest.bulk_csv_rejects(spark, d, quarantine=scratch).agg(F.sum("rejected")).first()[0]
+    assert rejected + clean_bulk(raw).count() == raw.count()
+    assert {r.reason for r in spark.read.parquet(scratch).select("reason").distinct().collect()} <= {
+        "bad_id", "bad_time", "bad_status", "bad_speed", "bad_travel_time"}
