@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import line_dedup, near_dedup, packing, secret_scan, word_bpe
+from roadflow.llm import line_dedup, near_dedup, packing, secret_scan, top_k, vector_dedup, word_bpe
 from roadflow.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +60,13 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors that score best for each vector whose id is divisible by 100."""
+    return top_k.top_k(read_table(spark, data_dir, "embeddings"))
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-equal vectors that each vector belongs to, and its number of links."""
+    return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
