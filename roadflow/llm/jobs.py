@@ -9,12 +9,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import line_dedup, near_dedup, packing, secret_scan, top_k, vector_dedup, word_bpe
+from roadflow.llm import line_dedup, near_dedup, packing, quality, secret_scan, top_k, toxicity, vector_dedup, word_bpe
+from roadflow.llm.labelled import fold
 from roadflow.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_TOKEN = 2
+#: From these scores on, a document counts as toxic, or as good.
+TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 
 
 def tokenizer_path(name: str) -> str:
@@ -70,3 +73,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal vectors that each vector belongs to, and its number of links."""
     return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def decided(scores: DataFrame, least: float) -> DataFrame:
+    """Scores with the decision that they lead to, and whether the document was held out of learning."""
+    held_out = F.coalesce(fold("doc_id") == 0, F.lit(True))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return decided(scores, TOXIC_FROM)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    scores = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return decided(scores, GOOD_FROM)

@@ -112,6 +112,20 @@ def repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documen
     return repeats.join(often.select("key"), "key", "left_semi")
 
 
+def _with_drops(docs: DataFrame, id_column: str, text_column: str, shortest: int, least_documents: int, batches: int) -> DataFrame:
+    """The documents and, in a last column, the keys of the lines that each is to lose."""
+    texts = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
+    drops = repeated_lines(texts, shortest, least_documents, batches).groupBy("doc_id").agg(F.collect_set("key").alias("_drops")).withColumnRenamed("doc_id", "_holder")
+    return docs.join(drops, docs[id_column] == drops["_holder"], "left").select(*(docs[c] for c in docs.columns), "_drops")
+
+
+def keep_lines(text: str | None, drops: list[bytes] | None, shortest: int) -> tuple[list[str], int]:
+    """The lines of a text that aren't to be dropped, and the number of all."""
+    lines = (text or "").split("\n")
+    gone = {*(drops or ())}
+    return [x for x in lines if line_key(x, shortest) not in gone] if gone else lines, len(lines)
+
+
 def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documents: int = LEAST_DOCUMENTS, batches: int = BATCHES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each text without the lines that at least least_documents documents share; the largest id keeps them.
 
@@ -122,18 +136,24 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_do
     none. Other columns of the input aren't read.
     """
     docs = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
-    drops = repeated_lines(docs, shortest, least_documents, batches).groupBy("doc_id").agg(F.collect_set("key").alias("drops"))
 
-    def keep_lines(parts):
+    def keep(parts):
         for batch in parts:
-            texts, before, dropped = [], [], []
-            for text, own in zip(batch.column(1), batch.column(2)):
-                lines = (text.as_py() or "").split("\n")
-                gone = {*(own.as_py() or ())}
-                kept = [x for x in lines if line_key(x, shortest) not in gone] if gone else lines
-                texts.append("\n".join(kept))
-                before.append(len(lines))
-                dropped.append(len(lines) - len(kept))
+            kept = [keep_lines(text.as_py(), drops.as_py(), shortest) for text, drops in zip(batch.column(1), batch.column(2))]
+            texts, before, dropped = ["\n".join(x) for x, _ in kept], [n for _, n in kept], [n - len(x) for x, n in kept]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], ["doc_id", "text", "n_lines", "n_dropped"])
 
-    return docs.join(drops, "doc_id", "left").select("doc_id", "text", "drops").mapInArrow(keep_lines, KEPT)
+    return _with_drops(docs, "doc_id", "text", shortest, least_documents, batches).mapInArrow(keep, KEPT)
+
+
+def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documents: int = LEAST_DOCUMENTS, batches: int = BATCHES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """All rows and columns, with the same lines gone from the texts; a null text stays null."""
+    at = docs.columns.index(text_column)
+
+    def clean(parts):
+        for batch in parts:
+            texts = [None if text is None else "\n".join(keep_lines(text, drops, shortest)[0]) for text, drops in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())]
+            kept = batch.select(range(batch.num_columns - 1))
+            yield kept.set_column(at, kept.schema.field(at), pa.array(texts, kept.schema.field(at).type))
+
+    return _with_drops(docs, id_column, text_column, shortest, least_documents, batches).mapInArrow(clean, docs.schema)

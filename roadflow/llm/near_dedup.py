@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
+from roadflow.llm.joins import if_small
 from roadflow.llm.word_hashes import FACTOR, lower_case, mix, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
 
@@ -30,8 +31,6 @@ COORDINATES = BANDS * ROWS
 #: Of the coordinates' lowest bits, unrelated sets share half and sets that overlap by 0.75 share 7 in 8, give or
 #: take 0.02. A pair that shares fewer than this part is 8 deviations below that and isn't compared further.
 LEAST_SHARED_BITS = 0.7
-#: Ids that may be sent to every executor at once, of 8 bytes each.
-BROADCAST_IDS = 2_000_000
 
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
 SETS = "doc_id long, shingles binary"
@@ -159,9 +158,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     crowded.write.parquet(f"{folder}/buckets")
     crowded = spark.read.parquet(f"{folder}/buckets")
 
-    searched = crowded.select("doc_id").distinct()
-    if searched.count() <= BROADCAST_IDS:
-        searched = F.broadcast(searched)
+    searched = if_small(crowded.select("doc_id").distinct())
     docs.join(searched, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_full_sets, SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets")
 
