@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
 from roadflow.llm.joins import if_small
+from roadflow.llm.parts import blocks, paired_parts
 from roadflow.llm.word_hashes import FACTOR, lower_case, mix, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
 
@@ -28,11 +29,10 @@ LEAST_PERCENT = 75
 #: A pair that overlaps by 0.75 shares no band in 2 of a million cases.
 BANDS, ROWS = 48, 5
 COORDINATES = BANDS * ROWS
-#: Of the coordinates' lowest bits, unrelated sets share half and sets that overlap by 0.75 share 7 in 8, give or
-#: take 0.02. A pair that shares fewer than this part is 8 deviations below that and isn't compared further.
-LEAST_SHARED_BITS = 0.7
+#: Members of a bucket that are compared with each other at once. Larger buckets are split, and their parts compared pair by pair.
+PART = 1000
 
-SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>"
 SETS = "doc_id long, shingles binary"
 LINKS = "a long, b long"
 
@@ -88,26 +88,16 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def low_bits(coordinates: np.ndarray) -> np.ndarray:
-    """The lowest bit of each coordinate, in 64-bit numbers."""
-    bits = np.zeros(-(-COORDINATES // 64) * 64, np.uint8)
-    bits[:COORDINATES] = coordinates & np.uint64(1)
-    return np.packbits(bits).view(np.int64)
-
-
 def _sign(batches):
     for batch in batches:
-        sizes, ids, bands, bits = [], [], [], []
+        sizes, ids, bands = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
-            coordinates = sketch(shingles) if len(shingles) else None
             ids.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            bands.append(None if coordinates is None else band_keys(coordinates))
-            bits.append(None if coordinates is None else low_bits(coordinates))
-        numbers = pa.list_(pa.int64())
+            bands.append(band_keys(sketch(shingles)) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(bands, numbers), pa.array(bits, numbers)],
-            ["doc_id", "n_shingles", "set_id", "bands", "bits"],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_id", "bands"],
         )
 
 
@@ -128,6 +118,36 @@ def _overlapping(batches):
         yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The size of the intersection of every two sets."""
+    _, inverse, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = times[inverse] > 1
+    column = (np.cumsum(times > 1) - 1)[inverse[common]]
+    owners, counts = owners[common], np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owners, column = owners[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        low, high = np.searchsorted(column, (first, first + 4096))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owners[low:high], column[low:high] - first] = 1
+        counts += holds @ holds.T
+    return counts.astype(np.int64)
+
+
+def _overlapping_members(batches):
+    """Links between members of a block that are in different components."""
+    for table in blocks(batches, 3):
+        ids, groups, side = (table.column(name).to_numpy() for name in ("doc_id", "component_id", "side"))
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sizes, shared = np.array([len(s) for s in sets]), shared_counts(sets)
+        linked = (100 * shared >= LEAST_PERCENT * (sizes[:, None] + sizes[None, :] - shared)) & (groups[:, None] != groups[None, :])
+        if side.any():
+            linked &= side[:, None] != side[None, :]
+        one, other = np.nonzero(np.triu(linked))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[one]), pa.array(ids[other])], ["a", "b"])
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of documents that are linked, directly or through others, by sets that overlap by 0.75 or more.
 
@@ -150,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classed = named.join(first, "set_id")
     classed.filter("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).write.parquet(f"{folder}/copies")
     leading = classed.filter("doc_id = first_id")
-    entries = leading.select("doc_id", "n_shingles", "bits", F.explode("bands").alias("bucket"))
+    entries = leading.select("doc_id", F.explode("bands").alias("bucket"))
 
     order = F.xxhash64("doc_id")
     leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"), F.min(F.struct(order, "doc_id"))["doc_id"].alias("drawn"))
@@ -175,16 +195,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # what is left: members of one bucket in different components
     labels = grouped.select(F.col("id").alias("doc_id"), "component_id").distinct()
-    labelled = crowded.select("bucket", "doc_id", "n_shingles", "bits").join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = crowded.select("bucket", "doc_id").join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     split = labelled.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).filter("low != high").select("bucket")
-    labelled.join(split, "bucket", "left_semi").write.parquet(f"{folder}/split-buckets")
-    split = spark.read.parquet(f"{folder}/split-buckets")
-    one, other = split.alias("x"), split.alias("y")
-    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(-(-COORDINATES // 64))), F.lit(0))
-    likely = F.expr(f"x.bucket = y.bucket and x.doc_id > y.doc_id and x.component_id != y.component_id and 100 * least(x.n_shingles, y.n_shingles) >= {LEAST_PERCENT} * greatest(x.n_shingles, y.n_shingles)")
-    across = one.join(other, likely & (apart <= int(COORDINATES * (1 - LEAST_SHARED_BITS)))).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    across = across.join(with_leaders, ["a", "b"], "left_anti")
-    groups = components(grouped.select("id", "component_id").unionAll(link(across, "other-links")), f"{folder}/groups")
+    left = labelled.join(split, "bucket", "left_semi").join(sets, "doc_id")
+    paired_parts(left, ["bucket"], "doc_id", PART).mapInArrow(_overlapping_members, LINKS).write.parquet(f"{folder}/other-links")
+    others = spark.read.schema(LINKS).parquet(f"{folder}/other-links")
+    groups = components(grouped.select("id", "component_id").unionAll(others), f"{folder}/groups")
 
     groups = groups.select(F.col("id").alias("doc_id"), "component_id").distinct()
     found = signatures.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
+from roadflow.llm.parts import blocks, paired_parts
 from roadflow.session import work_dir
 
 LEAST_COSINE = 0.9
@@ -111,32 +112,11 @@ def _decode(batches):
 
 
 def _compare_caps(batches):
-    """Rows in order of cap and parts: each run of equal ones is compared."""
-    kept: list[pa.RecordBatch] = []
-
-    def compared(rows: list[pa.RecordBatch]):
-        table = pa.Table.from_batches(rows)
+    for table in blocks(batches, 4):
         ids, weights, cap, side = (table.column(name).to_numpy() for name in ("vec_id", "weight", "cap", "side"))
         caps = np.frombuffer(b"".join(table.column("listed").to_pylist()), np.int32).reshape(len(ids), -1)
         yield from compare(int(cap[0]), side, ids, weights, unit_vectors(table.column("vector").to_pylist()), caps)
 
-    for batch in batches:
-        keys = np.stack([batch.column(i).to_numpy() for i in range(4)])
-        edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        bounds = [0, *edges.tolist(), batch.num_rows]
-        for start, end in zip(bounds, bounds[1:]):
-            part = batch.slice(start, end - start)
-            if kept and start == 0 and any(kept[-1].column(i)[0] != part.column(i)[0] for i in range(4)):
-                yield from compared(kept)
-                kept = []
-            kept.append(part)
-            if end < batch.num_rows:
-                if len(kept) > 1 or part.num_rows > 1:
-                    yield from compared(kept)
-                kept = []
-    if kept:
-        yield from compared(kept)
-
 
 def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Vectors linked by a cosine of at least 0.9, and the groups that links make.
@@ -173,15 +153,7 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     leading.mapInArrow(_decode, DECODED).write.parquet(f"{folder}/caps")
     decoded = spark.read.schema(DECODED).parquet(f"{folder}/caps").withColumn("size", F.length("vector"))
     entries = decoded.withColumn("cap", F.explode("caps")).drop("caps")
-    large = entries.groupBy("size", "cap").count().filter(F.col("count") > PART).select("size", "cap", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
-    entries = entries.join(large, ["size", "cap"], "left").fillna(1, ["parts"]).withColumn("own", F.pmod(F.hash("vec_id"), "parts"))
-    entries = entries.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    # a part met by itself has side 0; of two parts, one has side 1 and the other 2
-    side = F.when(F.col("own") < F.col("met"), 1).when(F.col("own") > F.col("met"), 2).otherwise(0)
-    places = ["size", "cap", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high")]
-    placed = entries.select(*places, side.alias("side"), "vec_id", "weight", "vector", "listed")
-    keys = ["size", "cap", "low", "high"]
-    placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare_caps, FOUND).write.parquet(f"{folder}/links")
+    paired_parts(entries, ["size", "cap"], "vec_id", PART).mapInArrow(_compare_caps, FOUND).write.parquet(f"{folder}/links")
     links = spark.read.schema(FOUND).parquet(f"{folder}/links")
 
     copies = usable.join(classes, "key").select("vec_id", "first_id", "weight")

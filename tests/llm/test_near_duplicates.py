@@ -53,8 +53,10 @@ def test_groups_equal_all_pairs(spark, data_root, folder):
     assert got == plain_groups(documents)
 
 
-def test_chains_short_and_missing_texts(spark):
+@pytest.mark.parametrize("part", [20, 1000])
+def test_chains_short_and_missing_texts(spark, monkeypatch, part):
     """Made-up texts: a chain in which only neighbours overlap, a large group, short, empty and repeated ones."""
+    monkeypatch.setattr(near_dedup, "PART", part)
     draw = random.Random(1)
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[i * 10 : i * 10 + 150]) for i in range(20)]
