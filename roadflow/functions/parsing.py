@@ -9,19 +9,19 @@ depend on the session time zone either.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text forms accepted as numbers (after surrounding blanks are trimmed).
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+# Text forms accepted as numbers (after surrounding blanks are trimmed). They end with \z, as $ also matches before a last line break.
+WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_NUMBER_PATTERN = r"(?i)\A[+-]?(nan|inf|infinity)\z"
 
 # 'MM/dd/yyyy hh:mm:ss AM' with a 12-hour clock, every field zero-padded.
 US_TIME_PATTERN = (
-    r"^(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([0-9]{4}) "
-    r"(0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
+    r"\A(0[1-9]|1[0-2])/(0[1-9]|[12][0-9]|3[01])/([0-9]{4}) "
+    r"(0[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
 )
 
 # Local ISO-8601 date-time with minutes and optional seconds, no zone.
-ISO_MINUTE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+ISO_MINUTE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 
 def _col(c) -> Column:

@@ -251,15 +251,16 @@ def score(pairs: DataFrame, actual: str = "y", predicted: str = "yhat") -> DataF
     return agg.withColumn("mda", F.when(F.col("n") >= 2, F.col("mda")))
 
 
-def predictions_at(actual: DataFrame, models: DataFrame, events: DataFrame) -> DataFrame:
+def predictions_at(actual: DataFrame, models: DataFrame, events: DataFrame, hours_past_training: int | None = GRID_HOURS_PAST_TRAINING) -> DataFrame:
     """Model predictions at the (link_id, ds) hours of ``actual`` that lie on the model's grid.
 
-    Features are computed only for those hours, not for the whole grid.
+    The grid ends ``hours_past_training`` after the last training hour, or never
+    when None. Features are computed only for those hours, not for the whole grid.
     """
     m = models.select("link_id", "train_start", "train_end")
     rows = actual.join(m, "link_id")
-    on_grid = (F.col("ds") >= F.col("train_start")) & (
-        F.col("ds") <= F.col("train_end") + F.make_dt_interval(F.lit(0), F.lit(GRID_HOURS_PAST_TRAINING))
-    )
+    on_grid = F.col("ds") >= F.col("train_start")
+    if hours_past_training is not None:
+        on_grid = on_grid & (F.col("ds") <= F.col("train_end") + F.make_dt_interval(F.lit(0), F.lit(hours_past_training)))
     rows = rows.filter(on_grid & (F.minute("ds") == F.minute("train_start")) & (F.second("ds") == F.second("train_start")))
     return predict(with_regressors(rows, events), models)

@@ -108,7 +108,7 @@ def slot_baselines_all(
     table = C.slot_baselines_all(Tables(spark, data_dir).speed_history, as_of_day, days_ago)
     target = target or work_dir(spark, "slot_baselines")
     write_table(table, target, partition_by=["dow"])
-    return spark.read.parquet(target).select("link_id", "dow", "hour", "readings", "avg_speed", "q1", "q2", "q3")
+    return spark.read.schema(table.schema).parquet(target).select("link_id", "dow", "hour", "readings", "avg_speed", "q1", "q2", "q3")
 
 
 def congestion_day_replay(

@@ -123,7 +123,7 @@ def holdout_split(points: DataFrame, last: int = HOLDOUT_POINTS) -> tuple[DataFr
 def backtest(train: DataFrame, test: DataFrame, events: DataFrame) -> DataFrame:
     """Fit on ``train``, predict the hours of ``test``, score against it and the training mean."""
     models = M.fit_models(train, events)
-    pairs = M.predictions_at(test, models, events)
+    pairs = M.predictions_at(test, models, events, hours_past_training=None)
     scored = M.score(pairs)
     means = train.groupBy("link_id").agg(F.avg("y").alias("_mean"))
     base = test.join(pairs.select("link_id", "ds"), ["link_id", "ds"], "left_semi").join(means, "link_id")

@@ -5,6 +5,8 @@ write under a fresh folder of the shared checkpoint folder. The stored input
 tables are never modified.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +41,13 @@ def catch_up_new_readings(
 ) -> DataFrame:
     """Healthy feed readings newer than each link's stored mark, oldest first, capped per link.
 
-    The rows are written as JSON-lines files, one folder per link; every run
-    writes files under new names. The returned rows are read back from them.
+    The rows are written as JSON-lines files under a new folder of ``target`` for
+    each run, with one folder per link. The returned rows are read back from them.
     """
     t = Tables(spark, data_dir)
     # The uncapped rows feed both the hourly counts and the ranking of the cap.
     fresh = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links, cap=None).persist()
-    target = target or work_dir(spark, "catch_up")
+    target = f"{target or work_dir(spark, 'catch_up')}/run={uuid.uuid4().hex}"
     write_feed_json(I.cap_oldest(fresh, cap), target, by_link=True)
     fresh.unpersist()
     return read_feed_json(spark, target)
