@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import dow, hour_start, month_name, to_datetime, ts_literal
 from roadflow.operators.quantiles import DEFAULT_ACCURACY, approx_quantile, interpolated_quantile, median
+from roadflow.operators.ranking import first_by_time
 
 DEFAULT_SINCE = "2021-01-01 00:00:00"
 DEFAULT_K = 1.5
@@ -63,8 +64,9 @@ def approx_iqr_fences(series: DataFrame, k: float = DEFAULT_K, accuracy: int = D
 def remove_outliers(series: DataFrame, fences: DataFrame) -> DataFrame:
     """Rows strictly inside their link's fences; a link with zero IQR loses every row.
 
-    The fences have one row per link, so adaptive execution broadcasts them
-    once their measured size is known, and the series is never shuffled.
+    The fences have one row per link. Read from a stored table, their size is
+    known when the join is planned: small ones are broadcast, and the series
+    stays where it is.
     """
     f = fences.select("link_id", "lower", "upper")
     kept = series.join(f, "link_id").filter((F.col("speed") > F.col("lower")) & (F.col("speed") < F.col("upper")))
@@ -103,14 +105,14 @@ def speed_histogram(rows: DataFrame, width: float = 5.0) -> DataFrame:
 def history_page(rows: DataFrame, link_id: int = 1, page: int = 1, size: int = 15) -> DataFrame:
     """Page ``page`` of one link's rows, newest first, ``size`` rows per page.
 
-    Only the first page x size rows of the ordering are kept, as a
-    distributed top-k, before they are numbered.
+    Only the clock hours that hold the page are sorted, however deep it lies.
     """
     order = [F.col("measurement_date").desc(), F.col("id_measurement").desc()]
-    top = rows.filter(F.col("link_id") == int(link_id)).orderBy(*order).limit(int(page) * int(size))
-    numbered = top.withColumn("seq", F.row_number().over(Window.orderBy(*order)))
-    return numbered.filter(F.col("seq") > (int(page) - 1) * int(size)).select(
-        "seq",
+    found = first_by_time(
+        rows.filter(F.col("link_id") == int(link_id)), int(size), order, descending=True, offset=(int(page) - 1) * int(size), rank_col="seq"
+    )
+    return found.select(
+        F.col("seq").cast("int").alias("seq"),
         *HISTORY_COLUMNS,
         F.date_format("measurement_date", "yyyy-MM-dd HH:mm:ss").alias("measurement_text"),
     )
@@ -177,8 +179,11 @@ def borough_daily_speed(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def slice_summary(series: DataFrame, kept: DataFrame, sliced: DataFrame, fences: DataFrame) -> DataFrame:
-    """Per link: rows before and after outlier removal and after slicing, fences, sliced speed stats."""
+def slice_summary(asked: DataFrame, series: DataFrame, kept: DataFrame, sliced: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per asked link_id: rows before and after outlier removal and after slicing, fences, sliced speed stats.
+
+    A link without readings has a row of zeros and nulls.
+    """
     before = series.groupBy("link_id").agg(F.count(F.lit(1)).alias("readings"))
     after = kept.groupBy("link_id").agg(F.count(F.lit(1)).alias("kept"))
     cut = sliced.groupBy("link_id").agg(
@@ -188,13 +193,14 @@ def slice_summary(series: DataFrame, kept: DataFrame, sliced: DataFrame, fences:
         F.max("speed").alias("speed_max"),
     )
     out = (
-        before.join(after, "link_id", "left")
+        asked.join(before, "link_id", "left")
+        .join(after, "link_id", "left")
         .join(cut, "link_id", "left")
         .join(fences.select("link_id", "lower", "upper"), "link_id", "left")
     )
     return out.select(
         "link_id",
-        "readings",
+        F.coalesce("readings", F.lit(0)).alias("readings"),
         F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
         F.coalesce("sliced", F.lit(0)).cast("bigint").alias("sliced"),
         "lower",

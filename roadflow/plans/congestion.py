@@ -6,6 +6,8 @@ the same results in plain SQL for the default parameters.
 """
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,38 +167,34 @@ def live_page(
 class CongestionRefresher:
     """Re-classifies live congestion for successive as_of times, reusing the slot baseline.
 
-    The baseline of a slot (as_of's date and hour, and the lookback) is
-    computed once, written to the shared folder, and reused by every refresh
-    in the same slot for as long as the history gains no rows between the
-    time it was computed for and the new as_of.
+    ``read_history`` is called at every refresh and returns the history as it
+    is then. The baseline of a slot (as_of's date and hour, and the lookback)
+    is written to the shared folder and reused for as long as the history has
+    the same number of readings in the slot.
     """
 
-    def __init__(self, spark: SparkSession, links: DataFrame, history: DataFrame, days_ago: int = C.DEFAULT_DAYS_AGO, folder: str | None = None):
+    def __init__(self, spark: SparkSession, links: DataFrame, read_history: Callable[[], DataFrame], days_ago: int = C.DEFAULT_DAYS_AGO, folder: str | None = None):
         self.spark = spark
         self.links = links
-        self.history = history
+        self.read_history = read_history
         self.days_ago = days_ago
         self.folder = folder or work_dir(spark, "slot_baseline_cache")
         self._slot = None
-        self._as_of = None
         self._baseline = None
 
-    def baseline(self, as_of) -> DataFrame:
+    def baseline(self, history: DataFrame, as_of) -> DataFrame:
         as_of = to_datetime(as_of)
-        slot = (as_of.replace(minute=0, second=0, microsecond=0), self.days_ago)
-        if self._baseline is not None and slot == self._slot and as_of >= self._as_of:
-            ts = F.col("measurement_date")
-            newer = self.history.filter((ts > C.ts_literal(self._as_of)) & (ts <= C.ts_literal(as_of)))
-            if newer.isEmpty():
-                return self._baseline
-        path = f"{self.folder}/slot={slot[0]:%Y%m%d%H}-{self.days_ago}-{as_of:%M%S%f}"
-        write_table(C.slot_baseline(self.history, as_of, self.days_ago), path)
-        self._slot, self._as_of = slot, as_of
-        self._baseline = self.spark.read.parquet(path)
+        readings = history.filter(C.in_slot(as_of, self.days_ago)).count()
+        slot = (as_of.replace(minute=0, second=0, microsecond=0), readings)
+        if slot != self._slot:
+            path = f"{self.folder}/{uuid.uuid4().hex}"
+            write_table(C.slot_baseline(history, as_of, self.days_ago), path)
+            self._slot, self._baseline = slot, self.spark.read.parquet(path)
         return self._baseline
 
     def refresh(self, clean: DataFrame, as_of, hours: int = C.DEFAULT_HOURS) -> DataFrame:
-        return C.live_congestion(clean, self.links, self.history, as_of, hours, self.days_ago, baseline=self.baseline(as_of))
+        history = self.read_history()
+        return C.live_congestion(clean, self.links, history, as_of, hours, self.days_ago, baseline=self.baseline(history, as_of))
 
 
 def _slot_sql(as_of: str, days_ago: int) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import congestion as C
 from roadflow.operators import history as H
 from roadflow.operators.quantiles import DEFAULT_ACCURACY, approx_quantile
+from roadflow.operators.ranking import stored
 from roadflow.sources.tables import Tables
 
 
@@ -32,7 +33,8 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str, k: float = H.DEFAULT_K
 
 def _without_outliers(spark: SparkSession, data_dir: str, k: float = H.DEFAULT_K, link_ids=None) -> tuple:
     series = link_series(spark, data_dir, link_ids=link_ids)
-    fences = H.iqr_fences(series, k)
+    # Stored, the fences have a known size when the join with the series is planned.
+    fences = stored(H.iqr_fences(series, k), "fences")
     return series, fences, H.remove_outliers(series, fences)
 
 
@@ -74,7 +76,7 @@ def explore_history(
     series, fences, kept = _without_outliers(spark, data_dir, link_ids=[link_id])
     sliced = H.calendar_slice(kept, year, month, hour)
     return Exploration(
-        summary=H.slice_summary(series, kept, sliced, fences),
+        summary=H.slice_summary(spark.createDataFrame([(int(link_id),)], "link_id long"), series, kept, sliced, fences),
         page=H.history_page(sliced, link_id, page, size),
         histogram=H.speed_histogram(sliced, width),
     )

@@ -45,40 +45,25 @@ def catch_up_new_readings(
     each run, with one folder per link. The returned rows are read back from them.
     """
     t = Tables(spark, data_dir)
-    # The uncapped rows feed both the hourly counts and the ranking of the cap.
-    fresh = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links, cap=None).persist()
+    fresh = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links, cap=None)
     target = f"{target or work_dir(spark, 'catch_up')}/run={uuid.uuid4().hex}"
     write_feed_json(I.cap_oldest(fresh, cap), target, by_link=True)
-    fresh.unpersist()
     return read_feed_json(spark, target)
 
 
 def catch_up_until_current(spark: SparkSession, data_dir: str, cap: int = I.CATCH_UP_CAP, target: str | None = None) -> DataFrame:
     """Capped catch-up rounds until a round finds nothing; every appended row, with the round count.
 
-    Candidates are stored once; each round joins them with the marks of the
-    history as extended so far (a table with one row per link), appends its
-    rows to the history extension and raises the marks.
+    A reading's position among its link's new readings tells which round takes
+    it, so all rounds are found and appended to the history extension, one
+    folder each, in a single pass.
     """
     t = Tables(spark, data_dir)
-    target = target or work_dir(spark, "catch_up_rounds")
-    write_table(healthy_candidates(t.feed_rows), f"{target}/candidates")
-    candidates = spark.read.parquet(f"{target}/candidates")
-    write_table(I.high_water_marks(t.speed_history), f"{target}/marks/round=0")
-    rounds = 0
-    while True:
-        marks = spark.read.parquet(f"{target}/marks/round={rounds}")
-        found = I.new_readings(candidates, marks, include_new_links=True, cap=cap)
-        out = f"{target}/history/round={rounds + 1}"
-        write_table(found, out)
-        appended = spark.read.parquet(out)
-        if appended.isEmpty():
-            break
-        rounds += 1
-        write_table(I.merge_marks(marks, appended), f"{target}/marks/round={rounds}")
-    if rounds == 0:
-        return spark.createDataFrame([], READING).withColumn("rounds", F.lit(0))
-    history = spark.read.parquet(f"{target}/history").filter(F.col("round") <= rounds)
+    fresh = I.new_readings(healthy_candidates(t.feed_rows), I.high_water_marks(t.speed_history), include_new_links=True, cap=None)
+    folder = f"{target or work_dir(spark, 'catch_up_rounds')}/run={uuid.uuid4().hex}"
+    write_table(I.in_rounds(fresh, cap).hint("rebalance", "round"), folder, partition_by=["round"])
+    history = spark.read.schema(fresh.schema.add("round", "integer")).parquet(folder)
+    rounds = history.agg(F.max("round")).first()[0] or 0
     return history.select(*READING_COLUMNS, F.lit(rounds).alias("rounds"))
 
 

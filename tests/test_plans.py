@@ -23,9 +23,16 @@ def test_live_congestion_plan(spark, data_root):
 
 
 def test_outlier_join_does_not_shuffle_history(spark, data_root):
-    text = plan_text(history.remove_outliers(spark, f"{data_root}/sf0.01"))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
-    assert "ReadSchema: struct<link_id:bigint,speed:double,measurement_date:timestamp_ntz>" in text
+    # Too low for the history's size, enough for one row per link.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        text = plan_text(history.remove_outliers(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text and "hashpartitioning" not in text
+    fences = plan_text(history.iqr_fences(spark, f"{data_root}/sf0.01"))
+    assert "ReadSchema: struct<link_id:bigint,speed:double,measurement_date:timestamp_ntz>" in fences
 
 
 def test_python_only_in_model_fit(spark, data_root):

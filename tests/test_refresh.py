@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from roadflow.operators import congestion as C
 from roadflow.operators.readings import clean_feed
 from roadflow.plans.congestion import CongestionRefresher
@@ -15,7 +17,7 @@ def rows(df):
 def test_refresher_reuses_and_matches(spark, data_root, scratch):
     t = Tables(spark, f"{data_root}/sf0.01")
     clean = clean_feed(t.feed_rows)
-    refresher = CongestionRefresher(spark, t.road_links, t.speed_history, folder=scratch)
+    refresher = CongestionRefresher(spark, t.road_links, lambda: t.speed_history, folder=scratch)
     first_time = dt.datetime(2022, 2, 16, 18, 5)
     later_same_slot = dt.datetime(2022, 2, 16, 18, 40)
     next_slot = dt.datetime(2022, 2, 16, 19, 10)
@@ -31,6 +33,21 @@ def test_refresher_reuses_and_matches(spark, data_root, scratch):
         assert rows(got) == rows(C.live_congestion(clean, t.road_links, t.speed_history, as_of))
 
 
+def test_refresh_sees_readings_added_late(spark, data_root, scratch):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    t.speed_history.write.parquet(f"{scratch}/history")
+    clean, as_of = clean_feed(t.feed_rows), dt.datetime(2022, 2, 16, 18, 5)
+    refresher = CongestionRefresher(spark, t.road_links, lambda: spark.read.parquet(f"{scratch}/history"), folder=f"{scratch}/baselines")
+    before = rows(refresher.refresh(clean, as_of).select("link_id", "q3").na.fill(-1.0))
+    # Made-up readings of the week before, in the same weekday and hour.
+    late = t.speed_history.filter(F.col("measurement_date") < "2022-02-01").limit(500)
+    late = late.withColumn("speed", F.lit(90.0)).withColumn("measurement_date", F.lit("2022-02-09 18:01:00").cast("timestamp_ntz"))
+    late.write.mode("append").parquet(f"{scratch}/history")
+    after = refresher.refresh(clean, as_of)
+    assert rows(after.na.fill(-1.0)) == rows(C.live_congestion(clean, t.road_links, spark.read.parquet(f"{scratch}/history"), as_of).na.fill(-1.0))
+    assert rows(after.select("link_id", "q3").na.fill(-1.0)) != before
+
+
 def test_live_page_matches_separate_jobs(spark, data_root, scratch):
     from roadflow.plans import congestion as P
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import parsing, polyline
 from roadflow.operators import forecast
-from roadflow.plans import congestion, incremental, ingest
+from roadflow.plans import congestion, history, incremental, ingest
+from roadflow.sources.sinks import append_history
 
 
 def test_a_last_line_break_is_not_part_of_a_number_time_or_polyline(spark):
@@ -37,3 +38,16 @@ def test_a_link_silent_for_weeks_is_still_predicted(spark):
     events = spark.createDataFrame([], "event_hour timestamp_ntz")
     assert forecast.predictions_at(actual, models, events, hours_past_training=None).count() == 1
     assert forecast.predictions_at(actual, models, events).filter(F.col("yhat").isNotNull()).count() == 0
+
+
+def test_a_link_without_history_has_a_summary(spark, data_root):
+    row = history.history_explorer(spark, f"{data_root}/sf0.001", link_id=-5).first()
+    assert (row.link_id, row.readings, row.kept, row.sliced, row.lower, row.speed_max) == (-5, 0, 0, 0, None, None)
+
+
+def test_appends_write_few_files_for_each_date(spark, scratch):
+    start = dt.datetime(2022, 1, 1)
+    readings = spark.range(0, 4000, 1, 40).selectExpr("id link_id", "30.0D speed", f"timestamp_ntz'{start}' + make_dt_interval(cast(id % 4 as int)) measurement_date")
+    append_history(readings, scratch)
+    files = spark.read.parquet(scratch).select("reading_date", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 4
