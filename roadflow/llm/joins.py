@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 #: Rows of a few bytes each that may be sent to every executor at once; longer lists are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Keys that hold more than one in so many of all rows are joined apart; there can't be more of them than this.
+FREQUENT_KEYS = 100_000
 
 
 def if_small(rows: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,3 +18,14 @@ def without_documents(docs: DataFrame, doc_ids: DataFrame, id_column: str = "doc
     """All rows but those whose id is in the one column of doc_ids; rows without an id stay."""
     gone = if_small(doc_ids.toDF("gone_id").distinct())
     return docs.join(gone, docs[id_column] == gone["gone_id"], "left_anti")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in keys: stored rows of key and count, how many of rows have it.
+
+    Frequent keys are sent to all executors, so that no task gets all rows of one.
+    """
+    least = rows.count() / FREQUENT_KEYS
+    frequent = F.broadcast(keys.filter(F.col("count") > least).select("key"))
+    others = keys.filter(F.col("count") <= least).select("key")
+    return rows.join(frequent, "key", "left_semi").unionAll(rows.join(frequent, "key", "left_anti").join(others, "key", "left_semi"))

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.llm.joins import having_keys
 from roadflow.session import work_dir
 
 BLANKS = " \t\n\v\f\r"
@@ -108,8 +109,8 @@ def repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documen
         repeats = found if repeats is None else repeats.unionAll(found)
     repeats.write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
-    often = repeats.groupBy("key").count().filter(F.col("count") >= least_documents - 1)
-    return repeats.join(often.select("key"), "key", "left_semi")
+    repeats.groupBy("key").count().filter(F.col("count") >= least_documents - 1).write.parquet(f"{folder}/often")
+    return having_keys(repeats, spark.read.parquet(f"{folder}/often"))
 
 
 def _with_drops(docs: DataFrame, id_column: str, text_column: str, shortest: int, least_documents: int, batches: int) -> DataFrame:
