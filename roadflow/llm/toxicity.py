@@ -4,8 +4,9 @@ A word is written as a chain: its first four bytes, its first six, all of it.
 Each class has a model of every link given the one before, in which a link
 counts once for each context (document and previous word) that it follows. An
 absolute discount is taken from each count and given to a model that both
-classes share. So an expression that one class has hardly seen says little by
-itself, but its beginning still does. Texts are scored by the mean over their
+classes share, which counts the classes that have a link, not its occurrences.
+So an expression that one class has hardly seen says little, and one that is
+common in one class and absent from the other says much. Texts are scored by the mean over their
 words of the difference between the classes' log-likelihoods.
 """
 
@@ -81,7 +82,8 @@ class ChainModel:
             bucket, parent = rows.bucket.to_numpy(), rows.parent.to_numpy()
             own = np.zeros((2, BUCKETS))
             own[:, bucket] = rows[["toxic", "ordinary"]].to_numpy().T
-            shared = own[:, bucket].sum(axis=0) / np.maximum(above[:, parent].sum(axis=0), 1)
+            classes = (own[:, bucket] > 0).sum(axis=0)
+            shared = classes / np.maximum(np.bincount(parent, classes, BUCKETS), 1)[parent]
             chance, escape = [], []
             for count, total in zip(own, above):
                 once, twice = (count == 1).sum(), (count == 2).sum()
