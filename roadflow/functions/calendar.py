@@ -41,9 +41,9 @@ def month_name(c) -> Column:
 
 
 def hour_slot_label(h) -> Column:
-    """Label of the hour slot (h, (h + 1) % 24), such as '23:00 - 00:00'."""
+    """Label of the hour slot (h, (h + 1) % 24), such as '23:00 to 0:00'."""
     h = _col(h)
-    return F.format_string("%02d:00 - %02d:00", h, F.pmod(h + 1, F.lit(24)))
+    return F.format_string("%d:00 to %d:00", h, F.pmod(h + 1, F.lit(24)))
 
 
 def hours_between(start, end) -> Column:

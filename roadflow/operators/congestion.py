@@ -8,10 +8,10 @@ aggregations on ``link_id`` and the join of the two per-link results.
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.functions.calendar import dow, hour_start, to_datetime, ts_literal
+from roadflow.functions.calendar import dow, hour_slot_label, hour_start, to_datetime, ts_literal
 from roadflow.operators.quantiles import discrete_quantile, median
 from roadflow.operators.ranking import first_by_time
 from roadflow.operators.readings import one_per_reading
@@ -303,6 +303,63 @@ def congestion_day_replay(
     return out.select("as_of", "link_id", "borough", "speed_median", "q1", "q3", "traffic")
 
 
+def hours_with_baseline(history: DataFrame, days_ago: int = DEFAULT_DAYS_AGO) -> DataFrame:
+    """Every (link_id, ds) hour with readings: its median y, and q1 and q2 of its slot baseline at the hour's end.
+
+    A reading counts in its own hour and in the same hour of the following
+    weeks, so it is copied to each of them, and one aggregation on
+    (link_id, ds) gives both the median and the baseline.
+    """
+    ts, weeks = F.col("measurement_date"), days_ago // 7
+    rows = history.select("link_id", "speed", "measurement_date", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("week"))
+    # The lookback starts right after midnight: a reading at midnight itself is too old for its last whole week.
+    too_old = (F.col("week") * 7 == days_ago) & (ts == F.to_date(ts).cast("timestamp_ntz"))
+    rows = rows.select(
+        "link_id",
+        (hour_start(ts) + F.make_dt_interval(F.col("week") * 7)).alias("ds"),
+        F.when(F.col("week") == 0, F.col("speed")).alias("own"),
+        F.when(~too_old, F.col("speed")).alias("slot"),
+    )
+    hours = rows.groupBy("link_id", "ds").agg(median("own").alias("y"), discrete_quantile("slot", 0.25).alias("q1"), discrete_quantile("slot", 0.5).alias("q2"))
+    return hours.filter(F.col("y").isNotNull())
+
+
+def congestion_episodes(history: DataFrame, days_ago: int = DEFAULT_DAYS_AGO) -> DataFrame:
+    """Longest unbroken runs of hours with very heavy traffic, one row per link and run.
+
+    Hours of a run keep the same distance to their position among the link's
+    congested hours. The window holds hours of one link, not readings.
+    """
+    congested = hours_with_baseline(history, days_ago).filter(F.col("y") < F.col("q1"))
+    position = F.row_number().over(Window.partitionBy("link_id").orderBy("ds"))
+    runs = congested.withColumn("run", F.col("ds") - F.make_dt_interval(F.lit(0), position)).groupBy("link_id", "run")
+    return runs.agg(
+        F.min("ds").alias("started"),
+        (F.max("ds") + F.expr("INTERVAL 1 HOUR")).alias("ended"),
+        F.count(F.lit(1)).alias("hours"),
+        F.min("y").alias("worst_speed"),
+        F.avg("q2").alias("usual_speed"),
+    ).drop("run")
+
+
+def dashboard_documents(network: DataFrame, status: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One JSON object per link: shape, class, colour, km/h, and the cleaned readings in each clock hour.
+
+    ``network`` is the result of :func:`network_status`, ``status`` the
+    classified links and ``cleaned`` the history without outliers.
+    """
+    by_hour = cleaned.groupBy("link_id", F.hour("measurement_date").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    by_hour = by_hour.groupBy("link_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("by_hour"))
+    speeds = status.select("link_id", to_kmh(F.col("speed_median")).cast("long").alias("kmh"))
+    rows = network.join(speeds, "link_id", "left").join(by_hour, "link_id", "left")
+    slots = F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda h: F.struct(hour_slot_label(h).alias("slot"), F.coalesce(F.col("by_hour")[h], F.lit(0)).alias("readings")),
+    )
+    members = rows.select("link_id", "borough", "encoded_poly_line", "traffic", "color", "kmh", slots.alias("hours"))
+    return members.select("link_id", F.to_json(F.struct(*members.columns), {"ignoreNullFields": "false"}).alias("document"))
+
+
 KMH = "km/h"
 
 

@@ -103,6 +103,24 @@ def with_regressors(grid: DataFrame, events: DataFrame) -> DataFrame:
     return flagged.withColumn("weekend", weekend_flag("ds")).withColumn("event", F.coalesce("_event", F.lit(0)).cast("int")).drop("_event")
 
 
+def event_impact(points: DataFrame, events: DataFrame) -> DataFrame:
+    """Per link: its mean speed in event hours against its other points of the same weekday and clock hour.
+
+    Event points without such a counterpart are left out. Both means come from
+    one aggregation on link, weekday and hour.
+    """
+    usual, at_event = F.col("event") == 0, F.col("event") == 1
+    slots = with_regressors(points, events).groupBy("link_id", dow("ds").alias("dow"), F.hour("ds").alias("hour")).agg(
+        F.avg(F.when(usual, F.col("y"))).alias("usual"), F.count_if(at_event).alias("n"), F.sum(F.when(at_event, F.col("y"))).alias("total")
+    )
+    links = slots.filter((F.col("n") > 0) & F.col("usual").isNotNull()).groupBy("link_id").agg(
+        F.sum("n").alias("event_points"),
+        (F.sum("total") / F.sum("n")).alias("event_speed"),
+        (F.sum(F.col("usual") * F.col("n")) / F.sum("n")).alias("usual_speed"),
+    )
+    return links.withColumn("speed_change", F.col("event_speed") - F.col("usual_speed"))
+
+
 def hour_grid(models: DataFrame, start=None, end=None) -> DataFrame:
     """(link_id, ds, train_start) for each whole hour from train_start to train_end + 360 hours.
 
@@ -251,6 +269,38 @@ def score(pairs: DataFrame, actual: str = "y", predicted: str = "yhat") -> DataF
     return agg.withColumn("mda", F.when(F.col("n") >= 2, F.col("mda")))
 
 
+def usable_models(models: DataFrame) -> DataFrame:
+    """Models that :func:`predict` can use: 1 or 16 coefficients, none of them NULL."""
+    return models.filter(F.size("coefficients").isin(1, N_FEATURES) & ~F.exists("coefficients", lambda c: c.isNull()))
+
+
+def squared_errors(points: DataFrame, models: DataFrame, events: DataFrame, name: str) -> DataFrame:
+    """Per link, the root mean squared error of its model over all its points, as column ``name``."""
+    rows = with_regressors(points.join(models.select("link_id", "train_start"), "link_id"), events)
+    return predict(rows, models).groupBy("link_id").agg(F.sqrt(F.avg(F.pow(F.col("y") - F.col("yhat"), 2))).alias(name))
+
+
+def better_models(stored: DataFrame, refit: DataFrame, actual: DataFrame, events: DataFrame) -> DataFrame:
+    """Per link the stored or the refitted model, whichever errs less on points that neither was fitted to.
+
+    ``actual`` holds (link_id, ds, y). Only hours after the end of training of
+    each model of a link count. The stored model stays unless the refit is better.
+    """
+    model = F.struct("train_start", "train_end", "coefficients", "sigma")
+    both = stored.select("link_id", model.alias("old")).join(refit.select("link_id", model.alias("new")), "link_id", "full")
+    trained_until = F.greatest("old.train_end", "new.train_end")
+    unseen = actual.join(both.select("link_id", trained_until.alias("until")), "link_id").filter(F.col("ds") > F.col("until")).drop("until")
+    scored = (
+        both.join(unseen.groupBy("link_id").agg(F.count(F.lit(1)).alias("hours")), "link_id", "left")
+        .join(squared_errors(unseen, stored, events, "stored_rmse"), "link_id", "left")
+        .join(squared_errors(unseen, refit, events, "refit_rmse"), "link_id", "left")
+    )
+    better = F.col("old").isNull() | (F.col("refit_rmse") < F.col("stored_rmse"))
+    chosen = F.when(better, F.lit("refit")).otherwise("stored")
+    taken = scored.withColumn("chosen", chosen).withColumn("taken", F.when(F.col("chosen") == "refit", F.col("new")).otherwise(F.col("old")))
+    return taken.select("link_id", F.coalesce("hours", F.lit(0)).alias("hours"), "stored_rmse", "refit_rmse", "chosen", "taken.*")
+
+
 def predictions_at(actual: DataFrame, models: DataFrame, events: DataFrame, hours_past_training: int | None = GRID_HOURS_PAST_TRAINING) -> DataFrame:
     """Model predictions at the (link_id, ds) hours of ``actual`` that lie on the model's grid.
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import to_datetime
 from roadflow.operators import congestion as C
+from roadflow.operators.ranking import stored
 from roadflow.operators.readings import clean_feed, feed_quality as feed_quality_op
+from roadflow.plans.history import HOURLY_MEDIAN_SQL, REMOVE_OUTLIERS_SQL, remove_outliers
 from roadflow.plans.sql import CLEAN_FEED, FEED_READINGS
 from roadflow.session import work_dir
 from roadflow.sources.sinks import write_table
@@ -121,6 +123,20 @@ def congestion_day_replay(
     return C.congestion_day_replay(_clean(t), t.road_links, t.speed_history, day, hours, days_ago)
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str, days_ago: int = C.DEFAULT_DAYS_AGO) -> DataFrame:
+    """Every spell of very heavy traffic in the stored history: when it began and ended, and how slow it got."""
+    return C.congestion_episodes(Tables(spark, data_dir).speed_history, days_ago)
+
+
+def dashboard_documents(spark: SparkSession, data_dir: str, target: str | None = None, **params) -> DataFrame:
+    """One JSON document per link with all the dashboard shows of it, also written as JSON lines to ``target``."""
+    status = stored(live_congestion(spark, data_dir, **params), "live-status")
+    network = C.network_status(Tables(spark, data_dir).road_links, status)
+    documents = stored(C.dashboard_documents(network, status, remove_outliers(spark, data_dir)), "dashboard-documents")
+    documents.select("document").write.text(target or work_dir(spark, "dashboard-json"))
+    return documents
+
+
 @dataclass
 class LivePage:
     """Everything the live page shows, from one classification."""
@@ -301,3 +317,23 @@ CONGESTION_KPI_LABELS_SQL = (
     "'Average of ' || k.links::VARCHAR || ' observations' AS links_caption, "
     "(SELECT 'Taken in ' || borough || ' (Link ID: ' || link_id::VARCHAR || ')' FROM e WHERE which = 'fastest') AS fastest_caption FROM k"
 )
+
+CONGESTION_EPISODES_SQL = (
+    f"WITH p AS ({HOURLY_MEDIAN_SQL}), "
+    "b AS (SELECT p.link_id, p.ds, p.y, quantile_disc(h.speed, 0.25) AS q1, quantile_disc(h.speed, 0.5) AS q2 "
+    "FROM p JOIN speed_history h ON h.link_id = p.link_id AND dayofweek(h.measurement_date) = dayofweek(p.ds) "
+    "AND hour(h.measurement_date) = hour(p.ds) AND h.measurement_date > date_trunc('day', p.ds) - INTERVAL 14 DAY "
+    "AND h.measurement_date < p.ds + INTERVAL 1 HOUR GROUP BY ALL), "
+    "c AS (SELECT *, ds - row_number() OVER (PARTITION BY link_id ORDER BY ds) * INTERVAL 1 HOUR AS run FROM b WHERE y < q1) "
+    "SELECT link_id, min(ds) AS started, max(ds) + INTERVAL 1 HOUR AS ended, count(*) AS hours, min(y) AS worst_speed, "
+    "avg(q2) AS usual_speed FROM c GROUP BY link_id, run"
+)
+
+DASHBOARD_DOCUMENTS_SQL = (
+    f"WITH r AS (SELECT link_id, hour(measurement_date) AS h, count(*) AS n FROM ({REMOVE_OUTLIERS_SQL}) GROUP BY ALL), "
+    "s AS (SELECT l.link_id, list({'slot': g.h || ':00 to ' || (g.h + 1) % 24 || ':00', 'readings': coalesce(r.n, 0)} ORDER BY g.h) AS hours "
+    "FROM road_links l CROSS JOIN range(24) g(h) LEFT JOIN r ON r.link_id = l.link_id AND r.h = g.h GROUP BY l.link_id) "
+    "SELECT n.link_id, CAST(to_json({'link_id': n.link_id, 'borough': n.borough, 'encoded_poly_line': n.encoded_poly_line, "
+    "'traffic': n.traffic, 'color': n.color, 'kmh': CAST(round_even(c.speed_median * 1.609344, 0) AS BIGINT), 'hours': s.hours}) AS VARCHAR) AS document "
+    f"FROM ({NETWORK_STATUS_SQL}) n JOIN s ON s.link_id = n.link_id LEFT JOIN ({LIVE_CONGESTION_SQL}) c ON c.link_id = n.link_id"
+)

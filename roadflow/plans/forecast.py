@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from roadflow.functions.calendar import to_datetime, ts_literal
 from roadflow.operators import forecast as M
 from roadflow.operators.history import hourly_median
+from roadflow.operators.ranking import stored
 from roadflow.operators.readings import clean_feed, one_per_reading
+from roadflow.plans.history import HOURLY_MEDIAN_SQL
 from roadflow.plans.sql import FEED_READINGS
 from roadflow.session import work_dir
 from roadflow.sources.files import read_models
@@ -84,7 +86,7 @@ def fit_points(history: DataFrame) -> DataFrame:
 def fit_forecast_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit one model per link from all its hourly medians and store it, replacing older models."""
     t = Tables(spark, data_dir)
-    models = M.fit_models(fit_points(t.speed_history), _events(t))
+    models = M.fit_models(stored(fit_points(t.speed_history), "hourly-points"), _events(t))
     store = ModelStore(spark, target or work_dir(spark, "forecast_models"))
     store.replace(models)
     return store.read()
@@ -134,19 +136,44 @@ def backtest(train: DataFrame, test: DataFrame, events: DataFrame) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Fit before a cutoff, forecast the next day hour by hour, and score each link."""
     t = Tables(spark, data_dir)
-    points = fit_points(t.speed_history)
     start = to_datetime(cutoff)
+    known = F.col("measurement_date") < ts_literal(start + dt.timedelta(hours=24))
+    points = stored(fit_points(t.speed_history.filter(known)), "hourly-points")
     c0, c1 = ts_literal(start), ts_literal(start + dt.timedelta(hours=23))
     train = points.filter(F.col("ds") < c0)
     test = points.filter((F.col("ds") >= c0) & (F.col("ds") <= c1))
     return backtest(train, test, _events(t)).select("link_id", "n", "rmse", "mda", "baseline_rmse")
 
 
-def model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit without each link's last 168 hourly points and score the fit on them."""
+def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit without each link's last 168 hourly points and compare the fit on them with the training mean."""
     t = Tables(spark, data_dir)
-    train, test = holdout_split(fit_points(t.speed_history))
-    return backtest(train, test, _events(t))
+    events = _events(t)
+    train, test = holdout_split(stored(fit_points(t.speed_history), "hourly-points"))
+    models = stored(M.fit_models(train, events), "holdout-models")
+    trained = train.groupBy("link_id").agg(F.count(F.lit(1)).alias("train_points"), F.avg("y").alias("mean"))
+    base = test.join(trained, "link_id").groupBy("link_id", "train_points").agg(
+        F.min("ds").alias("holdout_start"), F.sqrt(F.avg(F.pow(F.col("y") - F.col("mean"), 2))).alias("baseline_rmse")
+    )
+    errors = M.squared_errors(test, models, events, "rmse")
+    return base.join(errors, "link_id").select("link_id", "train_points", "holdout_start", "rmse", "baseline_rmse")
+
+
+def model_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Refit every link's model, keep the stored one unless the refit errs less on live readings, and store the choice."""
+    t = Tables(spark, data_dir)
+    events = _events(t)
+    refit = stored(M.fit_models(stored(fit_points(t.speed_history), "hourly-points"), events), "refit-models")
+    live = stored(fit_points(one_per_reading(clean_feed(t.feed_rows))), "live-points")
+    chosen = stored(M.better_models(M.usable_models(t.forecast_models), refit, live, events), "model-choice")
+    ModelStore(spark, target or work_dir(spark, "forecast_models")).replace(chosen.select(*M.MODEL_SCHEMA.names))
+    return chosen
+
+
+def event_impact(spark: SparkSession, data_dir: str, team: str = "NYK") -> DataFrame:
+    """How much each link slows down around home games, against its usual speed at the same weekday and hour."""
+    t = Tables(spark, data_dir)
+    return M.event_impact(fit_points(t.speed_history), _events(t, team))
 
 
 # ---------------------------------------------------------------- expected-result SQL
@@ -220,3 +247,11 @@ FORECAST_SERIES_SQL = (
     f"UNION ALL SELECT link_id, 'forecast', ds, NULL, yhat, yhat_lower, yhat_upper FROM ({LINK_FORECAST_SQL}) "
     "WHERE link_id IN (SELECT link_id FROM raw)"
 )
+
+EVENT_IMPACT_SQL = (
+    f"WITH p AS (SELECT m.link_id, m.y, dayofweek(m.ds) AS d, hour(m.ds) AS h, e.event_hour IS NOT NULL AS event FROM ({HOURLY_MEDIAN_SQL}) m "
+    f"LEFT JOIN ({EVENT_HOURS_SQL}) e ON e.event_hour = m.ds), "
+    "u AS (SELECT link_id, d, h, avg(y) AS usual FROM p WHERE NOT event GROUP BY ALL) "
+    "SELECT p.link_id, count(*) AS event_points, avg(p.y) AS event_speed, avg(u.usual) AS usual_speed, avg(p.y) - avg(u.usual) AS speed_change "
+    "FROM p JOIN u ON u.link_id = p.link_id AND u.d = p.d AND u.h = p.h WHERE p.event GROUP BY p.link_id"
+)

@@ -45,8 +45,8 @@ def write_feed_json(df: DataFrame, target: str, by_link: bool = True) -> str:
 
 
 def to_records(df: DataFrame) -> DataFrame:
-    """Each row as one JSON object text, the form a web client takes."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("record"))
+    """Each row as one JSON object text, the form a web client takes; missing values are written as null."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
 
 
 def links_for_database(links: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def test_fit_recovers_planted_coefficients(spark):
 
 
 def test_holdout_beats_training_mean(spark, data_root):
-    scores = P.model_holdout(spark, f"{data_root}/sf0.1").collect()
-    eligible = [r for r in scores if r.n >= 168]
+    scores = P.forecast_holdout(spark, f"{data_root}/sf0.1").collect()
+    eligible = [r for r in scores if r.train_points >= M.MIN_POINTS_FOR_FULL_MODEL]
     assert eligible
     assert sum(r.rmse <= r.baseline_rmse for r in eligible) >= 0.8 * len(eligible)
 
