@@ -15,8 +15,8 @@ from roadflow.session import work_dir
 
 #: Each round splits a bin into 2 to this power.
 BIN_BITS = 12
-#: Groups into which the vectors are dealt; every block of queries visits each.
-GROUPS = 64
+#: Vectors are dealt into at least so many groups, each of about so many blocks at most. Every block of queries visits each group.
+LEAST_GROUPS, GROUP_BLOCKS = 64, 16
 
 BLOCKS = "query boolean, block long, size int, ids binary, places binary, numbers binary, largest double"
 COUNTS = "place long, bin long, n long"
@@ -124,18 +124,19 @@ def top_k(vectors: DataFrame, k: int = 10, query_every: int = 100, id_column: st
     vectors = vectors.selectExpr(f"cast(`{id_column}` as long) vec_id", f"cast(`{vector_column}` as array<float>) vector")
     vectors.mapInArrow(_blocks(query_every), BLOCKS).write.parquet(f"{folder}/blocks")
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
-    largest = blocks.agg(F.max("largest")).first()[0] or 0.0
+    largest, stored = blocks.agg(F.coalesce(F.max("largest"), F.lit(0.0)), F.count_if(~F.col("query"))).first()
+    groups = max(LEAST_GROUPS, -(-stored // GROUP_BLOCKS))
     bits = max(1, int(largest).bit_length()) + 1
     shifts = [*range(0, bits, BIN_BITS)][::-1]
 
-    group = F.pmod(F.hash("block"), F.lit(GROUPS)).alias("group")
+    group = F.pmod(F.hash("block"), F.lit(groups)).alias("group")
     candidates = blocks.filter("not query").select(group, "size", "ids", "places", "numbers", F.lit(largest < 2**52).alias("exact"))
     queries = blocks.filter("query").select("block", "size", F.col("ids").alias("query_ids"), F.col("places").alias("query_places"), F.col("numbers").alias("query_numbers"))
     listed = queries.mapInArrow(_places, "block long, at int, place long")
 
     found, state = queries.withColumn("found", F.lit(None).cast("array<long>")), None
     for number, shift in enumerate(shifts):
-        dealt = found.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+        dealt = found.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         counts = candidates.join(dealt, ["group", "size"]).mapInArrow(_count(k, shift, shift + BIN_BITS), COUNTS)
         counts = counts.groupBy("place", "bin").agg(F.sum("n").alias("n"))
         better = F.sum("n").over(Window.partitionBy("place").orderBy(F.desc("bin")))
@@ -151,7 +152,7 @@ def top_k(vectors: DataFrame, k: int = 10, query_every: int = 100, id_column: st
         bins = listed.join(state, "place", "left").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("found", F.lit(0)).alias("found")))).alias("bins"))
         found = queries.join(bins, "block").withColumn("found", F.col("bins.found")).drop("bins")
 
-    dealt = found.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    dealt = found.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     hits = candidates.join(dealt, ["group", "size"]).mapInArrow(_select(k), HITS)
     rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
