@@ -10,6 +10,8 @@ common in one class and absent from the other says much. Texts are scored by the
 words of the difference between the classes' log-likelihoods.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,6 @@ from roadflow.session import work_dir
 
 #: Bytes of a word in each link of its chain; 0 stands for the whole word.
 LINKS = (4, 6, 0)
-#: Links share 2 to this power counters for each length, which bounds the model at 6 MB.
-BUCKET_BITS = 18
-BUCKETS = 1 << BUCKET_BITS
 #: A text's features are the means over its words of what their differences exceed these levels by; the last is the plain mean.
 LEVELS = (1.0, 2.0, 3.0, 4.0)
 #: Fold that tells how likely each score is; the folds before it are counted.
@@ -33,82 +32,90 @@ CALIBRATION_FOLD = 4
 CALIBRATION_ROWS = 50_000
 
 NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
-COUNTS = "link int, bucket int, parent int, toxic long, ordinary long"
+#: The links of a chain, each after the one that it follows; all first links follow 0.
+CHAIN = ("root", "link0", "link1", "link2")
+COUNTS = "link0 long, link1 long, link2 long, toxic long, ordinary long"
 
 
 def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words the bucket of each link, a hash of the word with the one before it, and the number of words before each text."""
+    """For all words a hash of each link, a hash of the word with the one before it, and the number of words before each text."""
     data, offsets = text_bytes(texts)
     data = lower_case(data)
     starts, ends, before = word_spans(data, offsets, NOT_IN_WORDS)
     hashes = [span_hashes(data, starts, np.minimum(ends, starts + size) if size else ends) for size in LINKS]
     previous = np.roll(hashes[-1], 1)
     previous[before[:-1][before[:-1] < len(previous)]] = 0
-    return np.stack([(h & np.uint64(BUCKETS - 1)).astype(np.int32) for h in hashes]), mix(previous) ^ hashes[-1], before
+    return np.stack(hashes).view(np.int64), mix(previous) ^ hashes[-1], before
 
 
 def _count(batches):
-    """Contexts of each link in a task's documents, by class. Rows: label, text."""
-    counts = np.zeros((len(LINKS), 2, BUCKETS), np.int64)
-    parents = np.zeros((len(LINKS), BUCKETS), np.int32)
+    """Contexts of each word in a batch of documents, by class. Rows: label, text."""
     for batch in batches:
-        labels = batch.column(0).to_numpy()
-        buckets, contexts, before = chains(batch.column(1))
-        for number, label in enumerate(labels):
-            first, last = before[number], before[number + 1]
-            _, at = np.unique(contexts[first:last], return_index=True)
-            own = buckets[:, first:last][:, at]
-            for link in range(len(LINKS)):
-                np.add.at(counts[link, label], own[link], 1)
-                if link:
-                    parents[link, own[link]] = own[link - 1]
-    for link in range(len(LINKS)):
-        seen = np.flatnonzero(counts[link].any(axis=0)).astype(np.int32)
-        columns = [np.full(len(seen), link, np.int32), seen, parents[link, seen], counts[link, 1, seen], counts[link, 0, seen]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["link", "bucket", "parent", "toxic", "ordinary"])
+        links, contexts, before = chains(batch.column(1))
+        own = [first + np.unique(contexts[first:last], return_index=True)[1] for first, last in zip(before, before[1:])]
+        labels = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
+        links = links[:, np.concatenate(own)]
+        _, first, word = np.unique(links[-1], return_index=True, return_inverse=True)
+        counts = [np.bincount(word[labels == label], minlength=len(first)) for label in (1, 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*links[:, first], *counts)], [*CHAIN[1:], "toxic", "ordinary"])
+
+
+def chain_values(words: DataFrame) -> DataFrame:
+    """Toxic less ordinary log-likelihood of the words that have a chain's links and no further known one.
+
+    words has one row of COUNTS for each word. The result has the number of
+    links, the last of them and the value.
+    """
+    words = words.withColumn("root", F.lit(0).cast("long"))
+    above = words.sparkSession.range(1).select(F.col("id").alias("root"), F.lit(0.0).alias("reached"))
+    classes, values = ("toxic", "ordinary"), []
+    for size, (parent, own) in enumerate(zip(CHAIN, CHAIN[1:])):
+        links = words.groupBy(parent, own).agg(*(F.sum(c).alias(c) for c in classes))
+        links = links.withColumn("classes", sum(F.sign(c) for c in classes))
+        seen = links.agg(*(F.count_if(F.col(c) == n).alias(f"{c}{n}") for c in classes for n in (1, 2))).first()
+        discount = {c: (seen[f"{c}1"] + 0.5) / (seen[f"{c}1"] + 2 * seen[f"{c}2"] + 1) for c in classes}
+        totals = [F.sum(c).alias(f"{c}_total") for c in classes] + [F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes]
+        groups = links.groupBy(parent).agg(F.sum("classes").alias("all_classes"), *totals).join(above, parent)
+        for c in classes:
+            left = F.when(F.col(f"{c}_total") > 0, discount[c] * F.col(f"{c}_kinds") / F.col(f"{c}_total")).otherwise(1.0)
+            groups = groups.withColumn(f"{c}_left", left)
+        values.append(groups.select(F.lit(size).alias("size"), F.col(parent).alias("link"), (F.col("reached") + F.log(F.col("toxic_left") / F.col("ordinary_left"))).alias("value")))
+        toxic, ordinary = (
+            F.greatest(F.col(c) - discount[c], F.lit(0.0)) / F.greatest(f"{c}_total", F.lit(1)) + F.col(f"{c}_left") * F.col("classes") / F.col("all_classes")
+            for c in classes
+        )
+        above = links.join(if_small(groups), parent).select(own, (F.col("reached") + F.log(toxic / ordinary)).alias("reached"))
+    values.append(above.select(F.lit(len(LINKS)), *above.columns))
+    return reduce(DataFrame.unionAll, values).select(F.col("size").cast("byte"), "link", F.col("value").cast("float"))
 
 
 class ChainModel:
-    """By link: what a known one adds to the difference of log-likelihoods, and what an unknown one after a known one does."""
-
-    def __init__(self, counts):
-        """counts: rows of COUNTS, at most one for each link and bucket."""
-        self.known = np.full((len(LINKS), BUCKETS), np.nan, np.float32)
-        self.unknown = np.zeros((len(LINKS), BUCKETS), np.float32)
-        above = np.zeros((2, BUCKETS))
-        above[:, 0] = counts.loc[counts.link == 0, ["toxic", "ordinary"]].sum()
-        for link in range(len(LINKS)):
-            rows = counts[counts.link == link]
-            bucket, parent = rows.bucket.to_numpy(), rows.parent.to_numpy()
-            own = np.zeros((2, BUCKETS))
-            own[:, bucket] = rows[["toxic", "ordinary"]].to_numpy().T
-            classes = (own[:, bucket] > 0).sum(axis=0)
-            shared = classes / np.maximum(np.bincount(parent, classes, BUCKETS), 1)[parent]
-            chance, escape = [], []
-            for count, total in zip(own, above):
-                once, twice = (count == 1).sum(), (count == 2).sum()
-                discount = (once + 0.5) / (once + 2 * twice + 1)
-                kinds = np.maximum(np.bincount(parent[count[bucket] > 0], minlength=BUCKETS), 1)
-                left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1)
-                chance.append(np.maximum(count[bucket] - discount, 0) / np.maximum(total[parent], 1) + left[parent] * shared)
-                escape.append(left)
-            self.known[link, bucket] = np.log(chance[0] / chance[1])
-            self.unknown[link] = np.log(escape[0] / escape[1])
-            above = own
-
-    def differences(self, buckets: np.ndarray) -> np.ndarray:
-        """Toxic less ordinary log-likelihood of each word."""
-        total, parent = np.zeros(buckets.shape[1], np.float32), np.zeros(buckets.shape[1], np.int32)
-        for link, own in enumerate(buckets):
-            known = self.known[link, own]
-            total += np.where(np.isnan(known), self.unknown[link, parent], known)
-            parent = own
-        return total
+    """The values of all known chains, in 12 bytes each."""
+
+    def __init__(self, values: pa.Table):
+        """values: the rows of chain_values."""
+        sizes, links, differences = (values[c].to_numpy() for c in ("size", "link", "value"))
+        self.unknown = differences[sizes == 0].sum()
+        self.known = []
+        for size in range(1, len(LINKS) + 1):
+            own, value = links[sizes == size], differences[sizes == size]
+            order = np.argsort(own)
+            self.known.append((own[order], value[order]))
+
+    def differences(self, links: np.ndarray) -> np.ndarray:
+        """Toxic less ordinary log-likelihood of each word, by the longest chain of its links that is known."""
+        out = np.full(links.shape[1], self.unknown, np.float32)
+        for (known, values), own in zip(self.known, links):
+            if len(known):
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                out = np.where(known[at] == own, values[at], out)
+        return out
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """Length-normalised differences of each text; all 0 for one without words."""
-        buckets, _, before = chains(texts)
-        difference = self.differences(buckets)
+        links, _, before = chains(texts)
+        _, first, word = np.unique(links[-1], return_index=True, return_inverse=True)
+        difference = self.differences(links[:, first])[word]
         sums = [np.concatenate([[0], np.cumsum(np.maximum(difference - level, 0), dtype=float)]) for level in LEVELS]
         sums.append(np.concatenate([[0], np.cumsum(difference, dtype=float)]))
         words = np.maximum(before[1:] - before[:-1], 1)
@@ -149,8 +156,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
     first.write.parquet(f"{folder}/counted")
     first = if_small(spark.read.parquet(f"{folder}/counted"))
     counts = docs.join(first, "doc_id").select("label", "text").mapInArrow(_count, COUNTS)
-    counts = counts.groupBy("link", "bucket").agg(F.max("parent").alias("parent"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    model = spark.sparkContext.broadcast(ChainModel(counts.toPandas()))
+    counts.groupBy(*CHAIN[1:]).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).write.parquet(f"{folder}/words")
+    model = spark.sparkContext.broadcast(ChainModel(chain_values(spark.read.parquet(f"{folder}/words")).toArrow()))
 
     names = [f"f{i}" for i in range(len(LEVELS) + 1)]
 

@@ -1,7 +1,10 @@
 """Learned scores of toxicity and quality on documents held out of learning."""
 
+import itertools
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +53,16 @@ def test_odd_texts_get_scores(spark, score):
     assert score(docs, labels, "label").count() == len(texts) + 1
     assert {r.score for r in score(docs, labels.limit(0), "label").collect()} == {0.0}
     assert score(docs.limit(0), labels, "label").count() == 0
+
+
+def test_words_never_share_their_counts(spark):
+    # made-up words, of which two agree in the last 18 bits of their hashes
+    words = ["".join(x) for x in itertools.islice(itertools.product("abcdefghij", repeat=4), 5000)]
+    ends = toxicity.chains(pa.array(words))[0][-1] & (2**18 - 1)
+    order = np.argsort(ends, kind="stable")
+    at = np.flatnonzero(np.diff(ends[order]) == 0)[0]
+    mean, kind = words[order[at]], words[order[at + 1]]
+    docs = spark.createDataFrame([(i, f"{(kind, mean)[i % 2]} text{i}", "x", 1) for i in range(200)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, label int")
+    scores = toxicity.score_toxicity(docs, labels, "label").collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scores)
