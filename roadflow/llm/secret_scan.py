@@ -3,7 +3,8 @@
 Patterns find passwords, access keys and long hexadecimal strings. Longer runs
 of base64 or hexadecimal characters are decoded and reported only if their
 structure holds: the nested lengths of an ASN.1 key, the length-prefixed fields
-of an SSH key, or the JSON header of a signed token.
+of an SSH key, or the JSON header of a signed token. A key may begin anywhere in
+a run, be written as a JSON string, or lie in a PEM file that is encoded as a whole.
 """
 
 import base64
@@ -25,9 +26,17 @@ HEX = re.compile("[0-9a-f]{32,}")
 SHORTEST_VALUE = 8
 
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: A key may be broken into lines, of which only the last is shorter.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{40,})*(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
-HEX_BYTES = re.compile("(?:[0-9a-fA-F]{2}){40,}")
+#: A key may be broken into lines, of which only the last is shorter; backslashes are those of JSON strings.
+BASE64 = re.compile(r"[A-Za-z0-9+/_\\-]{40,}(?:\r?\n[ \t]*[A-Za-z0-9+/_\\-]{40,})*(?:\r?\n[ \t]*[A-Za-z0-9+/_\\-]+)?={0,2}")
+HEX_BYTES = re.compile("[0-9a-fA-F]{80,}")
+#: What stands between the letters of a run, or for one of them.
+NOT_LETTERS = re.compile(r"\\+(?:u002[bBfF]|[nr])?|[\s=]+")
+ESCAPED = {"002b": "+", "002f": "/"}
+
+PEM_HEADER = b"-----BEGIN"
+#: How an ASN.1 sequence, a public SSH key, an SSH container and a PEM header begin in each encoding.
+BASE64_STARTS = re.compile("M[A-I]|AAAA[A-P][GHWXmn23]|b3BlbnNzaC1r|LS0tLS1CRUdJT")
+HEX_STARTS = re.compile("30|000000[0-3][0-9a-f][67]|6f70656e7373682d|2d2d2d2d2d424547494e", re.IGNORECASE)
 
 SSH_CONTAINER = b"openssh-key-v1\0"
 SSH_KEY_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+")
@@ -46,6 +55,11 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
+def decode_hex(text: str) -> bytes:
+    """Bytes of a run of hexadecimal digits, without a last one that has no partner."""
+    return bytes.fromhex(text[: len(text) // 2 * 2])
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part is a JSON object that names a signing algorithm."""
     try:
@@ -98,7 +112,7 @@ def ssh_key_length(data: bytes) -> int:
     A private key container has three fields, a count and then so many public
     keys and one private part; a public key has a key type as its first field.
     """
-    if data.startswith(SSH_CONTAINER):
+    if data[: len(SSH_CONTAINER)] == SSH_CONTAINER:
         options = string_fields(data, len(SSH_CONTAINER), 3)
         if len(options) < 3:
             return 0
@@ -109,19 +123,35 @@ def ssh_key_length(data: bytes) -> int:
     return fields[-1] if len(fields) >= 2 and SSH_KEY_TYPE.fullmatch(data[4 : fields[0]]) else 0
 
 
+def keys_at(data: memoryview) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the key that the data start with, or of all keys in them if they start with a PEM header."""
+    if data[: len(PEM_HEADER)] == PEM_HEADER:
+        return key_spans(str(data, "latin-1"), "base64")
+    kind, length = ("der_key", der_key_length(data)) if data[:1] == b"\x30" else ("ssh_key", ssh_key_length(data))
+    return [(kind, 0, length)] if length else []
+
+
 def key_spans(text: str, encoding: str) -> list[tuple[str, int, int]]:
     """Keys in the runs of an encoding, up to the last character that the key's own length covers."""
-    pattern, decode, letters_of = {"base64": (BASE64, decode_base64, lambda n: -(-n * 4 // 3)), "hex": (HEX_BYTES, bytes.fromhex, lambda n: 2 * n)}[encoding]
+    pattern, starts, decode, size, octets = {"base64": (BASE64, BASE64_STARTS, decode_base64, 4, 3), "hex": (HEX_BYTES, HEX_STARTS, decode_hex, 2, 1)}[encoding]
     found = []
     for match in pattern.finditer(text):
-        data = decode(match[0])
-        kind, length = ("der_key", der_key_length(data)) if data[:1] == b"\x30" else ("ssh_key", ssh_key_length(data))
-        if length:
-            letters = [i for i, x in enumerate(match[0]) if x not in "\r\n"]
-            end = match.start() + letters[letters_of(length) - 1] + 1
-            while end < match.end() and text[end] == "=":
-                end += 1
-            found.append((kind, match.start(), end))
+        spaced = NOT_LETTERS.sub(lambda x: ESCAPED.get(x[0][-4:].lower(), "").rjust(len(x[0])), match[0])
+        letters, places, decoded = spaced.replace(" ", ""), [], {}
+        start = starts.search(letters)
+        while start:
+            at, step = start.start(), start.start() % size
+            if step not in decoded:
+                decoded[step] = memoryview(decode(letters[step:]))
+            following = at + 1
+            for kind, first, last in keys_at(decoded[step][at // size * octets :]):
+                places = places or [i for i, x in enumerate(spaced, match.start()) if x != " "]
+                following = at - (-last * size // octets)
+                end = places[following - 1] + 1
+                while end < match.end() and text[end] == "=":
+                    end += 1
+                found.append((kind, places[at + first * size // octets], end))
+            start = starts.search(letters, following)
     return found
 
 
