@@ -26,7 +26,7 @@ from roadflow.session import work_dir
 LINKS = (4, 6, 0)
 #: A text's features are the means over its words of what their differences exceed these levels by; the last is the plain mean.
 LEVELS = (1.0, 2.0, 3.0, 4.0)
-#: Fold that tells how likely each score is; the folds before it are counted.
+#: Fold that tells how likely the scores are that the folds before it lead to; after that it is counted, too.
 CALIBRATION_FOLD = 4
 #: Labelled documents from which the last step, a logistic regression on five numbers, learns at most.
 CALIBRATION_ROWS = 50_000
@@ -34,7 +34,10 @@ CALIBRATION_ROWS = 50_000
 NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 #: The links of a chain, each after the one that it follows; all first links follow 0.
 CHAIN = ("root", "link0", "link1", "link2")
-COUNTS = "link0 long, link1 long, link2 long, toxic long, ordinary long"
+#: Contexts by class, in the folds before the calibration fold and in it.
+COUNTS = "link0 long, link1 long, link2 long, toxic long, ordinary long, late_toxic long, late_ordinary long"
+#: Texts that are scored at once, so that most of a task's memory is left to the model.
+TEXTS = 1000
 
 
 def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,24 +52,24 @@ def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches):
-    """Contexts of each word in a batch of documents, by class. Rows: label, text."""
+    """Contexts of each word in a batch of documents, by class. Rows: label (2 more in the calibration fold), text."""
     for batch in batches:
         links, contexts, before = chains(batch.column(1))
         own = [first + np.unique(contexts[first:last], return_index=True)[1] for first, last in zip(before, before[1:])]
         labels = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
         links = links[:, np.concatenate(own)]
         _, first, word = np.unique(links[-1], return_index=True, return_inverse=True)
-        counts = [np.bincount(word[labels == label], minlength=len(first)) for label in (1, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*links[:, first], *counts)], [*CHAIN[1:], "toxic", "ordinary"])
+        counts = [np.bincount(word[labels == label], minlength=len(first)) for label in (1, 0, 3, 2)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*links[:, first], *counts)], [*CHAIN[1:], "toxic", "ordinary", "late_toxic", "late_ordinary"])
 
 
 def chain_values(words: DataFrame) -> DataFrame:
     """Toxic less ordinary log-likelihood of the words that have a chain's links and no further known one.
 
-    words has one row of COUNTS for each word. The result has the number of
-    links, the last of them and the value.
+    words has the links of each word and its contexts by class: toxic and
+    ordinary. The result has the number of links, the last of them and the value.
     """
-    words = words.withColumn("root", F.lit(0).cast("long"))
+    words = words.filter("toxic + ordinary > 0").withColumn("root", F.lit(0).cast("long"))
     above = words.sparkSession.range(1).select(F.col("id").alias("root"), F.lit(0.0).alias("reached"))
     classes, values = ("toxic", "ordinary"), []
     for size, (parent, own) in enumerate(zip(CHAIN, CHAIN[1:])):
@@ -151,26 +154,37 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
     docs = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
     learned = learned_labels(labels, label_column)
 
-    counted = docs.join(learned.filter(fold("doc_id") < CALIBRATION_FOLD), "doc_id")
-    first = counted.groupBy("label", F.xxhash64("text").alias("text_hash")).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label")
-    first.write.parquet(f"{folder}/counted")
+    late = fold("doc_id") == CALIBRATION_FOLD
+    first = docs.join(learned, "doc_id").groupBy("label", F.xxhash64("text").alias("text_hash")).agg(F.min(F.struct(late.alias("late"), "doc_id")).alias("first"))
+    first.select("first.doc_id", (F.col("label") + 2 * F.col("first.late").cast("int")).alias("label")).write.parquet(f"{folder}/counted")
     first = if_small(spark.read.parquet(f"{folder}/counted"))
     counts = docs.join(first, "doc_id").select("label", "text").mapInArrow(_count, COUNTS)
-    counts.groupBy(*CHAIN[1:]).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).write.parquet(f"{folder}/words")
-    model = spark.sparkContext.broadcast(ChainModel(chain_values(spark.read.parquet(f"{folder}/words")).toArrow()))
+    classes = ("toxic", "ordinary", "late_toxic", "late_ordinary")
+    counts.groupBy(*CHAIN[1:]).agg(*(F.sum(c).alias(c) for c in classes)).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
 
     names = [f"f{i}" for i in range(len(LEVELS) + 1)]
 
-    def measure(batches):
-        for batch in batches:
-            columns = model.value.features(batch.column(1)).T
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in columns)], ["doc_id", *names])
+    def measured(texts, words):
+        model = spark.sparkContext.broadcast(ChainModel(chain_values(words).toArrow()))
 
-    docs.mapInArrow(measure, "doc_id long, " + ", ".join(f"{n} double" for n in names)).write.parquet(f"{folder}/features")
-    features = spark.read.parquet(f"{folder}/features")
-    sample = features.join(learned.filter(fold("doc_id") == CALIBRATION_FOLD), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS).toPandas()
+        def measure(batches):
+            for batch in batches:
+                for start in range(0, batch.num_rows, TEXTS):
+                    part = batch.slice(start, TEXTS)
+                    columns = model.value.features(part.column(1)).T
+                    yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c) for c in columns)], ["doc_id", *names])
+
+        return texts.mapInArrow(measure, "doc_id long, " + ", ".join(f"{n} double" for n in names))
+
+    calibrating = learned.filter(late)
+    sample = measured(docs.join(calibrating.select("doc_id"), "doc_id"), words).join(calibrating, "doc_id")
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS).toPandas()
     if sample.label.nunique() < 2:
-        return features.select("doc_id", F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(0.0).alias("score"))
+    words = words.select(*CHAIN[1:], *((F.col(c) + F.col(f"late_{c}")).alias(c) for c in classes[:2]))
+    measured(docs, words).write.parquet(f"{folder}/features")
+    features = spark.read.parquet(f"{folder}/features")
     weights = fit_logistic(sample[names].to_numpy(), sample.label.to_numpy())
     total = sum((F.col(n) * float(w) for n, w in zip(names, weights)), F.lit(float(weights[-1])))
     return features.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))

@@ -66,3 +66,12 @@ def test_words_never_share_their_counts(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, label int")
     scores = toxicity.score_toxicity(docs, labels, "label").collect()
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
+def test_words_of_every_learned_fold_count(spark):
+    # made-up texts: "rare" stands only in toxic ones of the fold that calibrates
+    texts = [f"{('kind', 'mean')[i % 2]} text{i}" + " rare" * (i % 2 and zlib.crc32(str(i).encode()) % 5 == toxicity.CALIBRATION_FOLD) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate([*texts, "some rare", "some other"])], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, label int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, "label").collect()}
+    assert scores[400] > scores[401]
