@@ -20,6 +20,17 @@ def without_documents(docs: DataFrame, doc_ids: DataFrame, id_column: str = "doc
     return docs.join(gone, docs[id_column] == gone["gone_id"], "left_anti")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows with the other columns of keys: stored rows, one per key, with a count of the rows that have it.
+
+    Rows of frequent keys stay where they are, as their keys are sent to all executors. Rows whose key isn't in keys get nulls.
+    """
+    least = rows.count() / FREQUENT_KEYS
+    frequent = F.broadcast(keys.filter(F.col("count") > least).drop("count"))
+    others = keys.filter(F.col("count") <= least).drop("count")
+    return rows.join(frequent, key).unionByName(rows.join(frequent, key, "left_anti").join(others, key, "left"))
+
+
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in keys: stored rows of key and count, how many of rows have it.
 

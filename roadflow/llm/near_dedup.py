@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.components import components
-from roadflow.llm.joins import if_small
+from roadflow.llm.joins import if_small, with_keys
 from roadflow.llm.parts import blocks, paired_parts
-from roadflow.llm.word_hashes import FACTOR, lower_case, mix, span_hashes, text_bytes, word_spans
+from roadflow.llm.word_hashes import FACTOR, lower_case, mix, slices, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
 
 SHINGLE_WORDS = 5
@@ -31,6 +31,8 @@ BANDS, ROWS = 48, 5
 COORDINATES = BANDS * ROWS
 #: Members of a bucket that are compared with each other at once. Larger buckets are split, and their parts compared pair by pair.
 PART = 1000
+#: Bytes of the full sets in a part, so that long documents make smaller parts.
+PART_BYTES = 1 << 23
 
 SIGNATURES = "doc_id long, n_shingles long, set_id binary, bands array<long>"
 SETS = "doc_id long, shingles binary"
@@ -89,7 +91,7 @@ def band_keys(coordinates: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches):
-    for batch in batches:
+    for batch in slices(batches, 1):
         sizes, ids, bands = [], [], []
         for shingles in shingle_sets(batch.column(1)):
             sizes.append(len(shingles))
@@ -102,7 +104,7 @@ def _sign(batches):
 
 
 def _full_sets(batches):
-    for batch in batches:
+    for batch in slices(batches, 1):
         sets = [x.tobytes() for x in shingle_sets(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
@@ -166,10 +168,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = signatures.filter("doc_id is not null and set_id is not null")
 
     # equal sets are one: only the smallest id of each takes part in the search
-    first = named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    classed = named.join(first, "set_id")
-    classed.filter("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).write.parquet(f"{folder}/copies")
-    leading = classed.filter("doc_id = first_id")
+    named.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count")).filter("count > 1").write.parquet(f"{folder}/equal")
+    equal = spark.read.parquet(f"{folder}/equal")
+    led = with_keys(named, equal, "set_id").withColumn("first_id", F.coalesce("first_id", "doc_id"))
+    leading = led.filter("doc_id = first_id")
     entries = leading.select("doc_id", F.explode("bands").alias("bucket"))
 
     order = F.xxhash64("doc_id")
@@ -189,19 +191,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return spark.read.schema(LINKS).parquet(f"{folder}/{name}")
 
     with_leaders = crowded.select(F.col("doc_id").alias("a"), F.explode(F.array("least", "drawn")).alias("b")).filter("a != b").distinct()
-    copies = spark.read.schema(LINKS).parquet(f"{folder}/copies")
-    links = copies.unionAll(link(with_leaders, "leader-links"))
-    grouped = components(links, f"{folder}/leader-groups")
+    # a document with several texts ties the sets of all of them together
+    several = if_small(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    tied = led.filter("doc_id != first_id").select("doc_id", "first_id").join(several, "doc_id", "left_semi")
+    grouped = components(link(with_leaders, "leader-links").unionAll(tied), f"{folder}/leader-groups")
 
     # what is left: members of one bucket in different components
     labels = grouped.select(F.col("id").alias("doc_id"), "component_id").distinct()
     labelled = crowded.select("bucket", "doc_id").join(labels, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     split = labelled.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).filter("low != high").select("bucket")
     left = labelled.join(split, "bucket", "left_semi").join(sets, "doc_id")
-    paired_parts(left, ["bucket"], "doc_id", PART).mapInArrow(_overlapping_members, LINKS).write.parquet(f"{folder}/other-links")
+    paired_parts(left, ["bucket"], "doc_id", PART, F.length("shingles"), PART_BYTES).mapInArrow(_overlapping_members, LINKS).write.parquet(f"{folder}/other-links")
     others = spark.read.schema(LINKS).parquet(f"{folder}/other-links")
     groups = components(grouped.select("id", "component_id").unionAll(others), f"{folder}/groups")
 
     groups = groups.select(F.col("id").alias("doc_id"), "component_id").distinct()
-    found = signatures.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    of_sets = equal.join(groups, equal["first_id"] == groups["doc_id"], "left").select("set_id", "count", F.coalesce("component_id", "first_id").alias("set_component"))
+    of_sets.write.parquet(f"{folder}/equal-groups")
+    found = with_keys(signatures.select("doc_id", "n_shingles", "set_id"), spark.read.parquet(f"{folder}/equal-groups"), "set_id").join(groups, "doc_id", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("set_component", "component_id", "doc_id")).alias("component_id")
+    return found.select("doc_id", "n_shingles", component).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -131,18 +131,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_token: int, sequenc
         return pack
 
     docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text").mapInArrow(pack_texts, SEQUENCES).write.parquet(f"{folder}/0")
-    level, finished = 0, []
+    level, finished, tasks, items = 0, [], 0, None
     while True:
         made = spark.read.schema(SEQUENCES).parquet(f"{folder}/{level}")
         under = made.filter(~F.col("done"))
-        left = under.count()
-        before = left if not level else before
-        tasks = -(-left // ROUND_ITEMS)
-        if left < 2 or level and (last_tasks == 1 or left > 0.98 * before):
+        left, sequences = under.count(), made.count()
+        if left < 2 or tasks == 1 or sequences == items:
             finished.append(made)
             break
         finished.append(made.filter("done"))
-        level, before, last_tasks = level + 1, left, tasks
+        level, items, tasks = level + 1, left, -(-left // ROUND_ITEMS)
         under.select("size", "pieces").repartition(tasks).mapInArrow(pack_sequences(level), SEQUENCES).write.parquet(f"{folder}/{level}")
     packed = finished[0]
     for more in finished[1:]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.llm.labelled import learned_labels
-from roadflow.llm.word_hashes import lower_case, span_hashes, text_bytes, word_spans
+from roadflow.llm.word_hashes import lower_case, slices, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
 
 #: Labelled documents that the trees learn from at most, drawn by a hash of the id.
@@ -114,7 +114,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quali
     folder = work_dir(spark, "quality")
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([*statistics(batch.column(1))], pa.list_(pa.float64()))], ["doc_id", "statistics"])
 
     docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text").mapInArrow(measure, "doc_id long, statistics array<double>").write.parquet(f"{folder}/statistics")

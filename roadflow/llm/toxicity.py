@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.joins import if_small
 from roadflow.llm.labelled import fold, learned_labels
-from roadflow.llm.word_hashes import lower_case, mix, span_hashes, text_bytes, word_spans
+from roadflow.llm.word_hashes import lower_case, mix, slices, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
 
 #: Bytes of a word in each link of its chain; 0 stands for the whole word.
@@ -36,8 +36,8 @@ NOT_IN_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 CHAIN = ("root", "link0", "link1", "link2")
 #: Contexts by class, in the folds before the calibration fold and in it.
 COUNTS = "link0 long, link1 long, link2 long, toxic long, ordinary long, late_toxic long, late_ordinary long"
-#: Texts that are scored at once, so that most of a task's memory is left to the model.
-TEXTS = 1000
+#: Bytes of text that are counted at once: a word that occurs several times in them makes one row.
+COUNTED_BYTES = 1 << 23
 
 
 def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +53,7 @@ def chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(batches):
     """Contexts of each word in a batch of documents, by class. Rows: label (2 more in the calibration fold), text."""
-    for batch in batches:
+    for batch in slices(batches, 1, COUNTED_BYTES):
         links, contexts, before = chains(batch.column(1))
         own = [first + np.unique(contexts[first:last], return_index=True)[1] for first, last in zip(before, before[1:])]
         labels = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
@@ -169,11 +169,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
         model = spark.sparkContext.broadcast(ChainModel(chain_values(words).toArrow()))
 
         def measure(batches):
-            for batch in batches:
-                for start in range(0, batch.num_rows, TEXTS):
-                    part = batch.slice(start, TEXTS)
-                    columns = model.value.features(part.column(1)).T
-                    yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c) for c in columns)], ["doc_id", *names])
+            for batch in slices(batches, 1):
+                columns = model.value.features(batch.column(1)).T
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in columns)], ["doc_id", *names])
 
         return texts.mapInArrow(measure, "doc_id long, " + ", ".join(f"{n} double" for n in names))
 

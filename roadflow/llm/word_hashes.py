@@ -4,9 +4,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes that are hashed at once; a longer word is taken whole.
 CHUNK = 1 << 20
+#: Bytes of text that a task works on at once. Its arrays take some twelve times as much.
+TEXT_BYTES = 1 << 21
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -31,6 +34,18 @@ def powers(factor: int, size: int) -> np.ndarray:
     return np.cumprod(out)
 
 
+def slices(batches, column: int, most: int = TEXT_BYTES):
+    """The same rows in batches of at most so many bytes of text in a column; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            done = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column one text after another, and where each text starts and ends."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
