@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import line_dedup, near_dedup, packing, quality, secret_scan, top_k, toxicity, vector_dedup, word_bpe
+from roadflow.llm import curve_packing, line_dedup, near_dedup, packing, quality, secret_scan, source_audit, top_k, toxicity, vector_dedup, word_bpe
 from roadflow.llm.labelled import fold
 from roadflow.sources.tables import read_table
 
@@ -54,6 +54,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), END_TOKEN)
 
 
+def alike_packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document's pieces in training sequences of 4096 tokens that hold documents alike."""
+    return curve_packing.pack_alike(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_TOKENIZER), END_TOKEN)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that each favours."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"))
+
+
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document, how many of them other documents repeat, and a digest of those kept."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
