@@ -36,10 +36,11 @@ def iqr_fences(series: DataFrame, k: float = DEFAULT_K) -> DataFrame:
         interpolated_quantile("speed", 0.25).alias("q1"),
         interpolated_quantile("speed", 0.75).alias("q3"),
     )
-    return _with_fences(q, k)
+    return fences_beyond(q, k)
 
 
-def _with_fences(q: DataFrame, k: float) -> DataFrame:
+def fences_beyond(q: DataFrame, k: float) -> DataFrame:
+    """Quartiles with the fences k x IQR beyond them."""
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *[c for c in q.columns if c not in ("q1", "q3")],
@@ -58,7 +59,7 @@ def approx_iqr_fences(series: DataFrame, k: float = DEFAULT_K, accuracy: int = D
         approx_quantile("speed", 0.25, accuracy).alias("q1"),
         approx_quantile("speed", 0.75, accuracy).alias("q3"),
     )
-    return _with_fences(q, k).select("link_id", "n", "q1", "q3", "lower", "upper")
+    return fences_beyond(q, k).select("link_id", "n", "q1", "q3", "lower", "upper")
 
 
 def remove_outliers(series: DataFrame, fences: DataFrame) -> DataFrame:

@@ -79,6 +79,31 @@ def repair_polylines(best: DataFrame, trim_ids=DEFAULT_TRIM_IDS) -> DataFrame:
     return best.select("id", F.col("encoded_poly_line").alias("raw"), polyline.drop_last_char_when(unescaped, trim).alias("repaired"))
 
 
+def mend_shapes(links: DataFrame, raw_bulk: DataFrame) -> DataFrame:
+    """Every link with a polyline that decodes, where one can be found, and how it was mended.
+
+    A stored polyline that decodes is kept. Otherwise it may have a stray last
+    character, or the export may have the link's shape whole: of the candidates
+    that decode, the one that begins most like the stored text is taken, and the
+    smallest on ties. repair is none, shortened, replaced or lost.
+    """
+    stored = F.col("encoded_poly_line")
+    damaged = links.filter(~F.coalesce(polyline.is_well_formed(stored), F.lit(False))).select("link_id", stored.alias("stored"))
+    exported = raw_bulk.select(whole_number("id", "bigint").alias("link_id"), stored).join(damaged.select("link_id"), "link_id", "left_semi").distinct()
+    exported = exported.select("link_id", polyline.unescape_backslashes(stored).alias("candidate")).join(damaged, "link_id")
+    shorter = F.left("stored", F.greatest(F.length("stored") - 1, F.lit(0)))
+    candidates = exported.select("link_id", "stored", "candidate").unionByName(damaged.withColumn("candidate", shorter))
+    alike = polyline.shared_beginning("stored", "candidate")
+    order = F.struct((-alike).alias("less"), "candidate", (F.col("candidate") == shorter).alias("shortened"))
+    found = candidates.filter(polyline.is_well_formed("candidate")).groupBy("link_id").agg(F.min(order).alias("best"))
+    mended = links.join(damaged, "link_id", "left").join(found, "link_id", "left")
+    repair = F.when(F.col("stored").isNull() & stored.isNotNull(), "none").when(F.col("best").isNull(), "lost").when(F.col("best.shortened"), "shortened").otherwise("replaced")
+    text = F.when(F.col("repair") == "none", stored).otherwise(F.col("best.candidate"))
+    mended = geometry.with_points(mended.withColumn("repair", repair).select("link_id", "borough", text.alias("encoded_poly_line"), "repair"))
+    length = F.when(F.col("repair") != "lost", geometry.length_miles(F.col("points")))
+    return mended.select("link_id", "borough", "encoded_poly_line", "repair", F.when(F.col("repair") != "lost", F.size("points")).alias("vertices"), length.alias("distance"))
+
+
 def normalize_borough(c) -> "F.Column":
     """Trimmed, each blank-separated word with an upper-case first letter and lower-case rest."""
     return F.initcap(F.trim(F.col(c) if isinstance(c, str) else c))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.calendar import to_datetime, ts_literal
 from roadflow.operators import forecast as M
+from roadflow.operators import trend
 from roadflow.operators.history import hourly_median
 from roadflow.operators.ranking import stored
 from roadflow.operators.readings import clean_feed, one_per_reading
@@ -14,7 +15,7 @@ from roadflow.plans.history import HOURLY_MEDIAN_SQL
 from roadflow.plans.sql import FEED_READINGS
 from roadflow.session import work_dir
 from roadflow.sources.files import read_models
-from roadflow.sources.sinks import SnapshotTable
+from roadflow.sources.sinks import SnapshotTable, write_table
 from roadflow.sources.tables import Tables
 
 DEFAULT_AS_OF = "2022-02-16 00:00:00"
@@ -145,6 +146,22 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF)
     return backtest(train, test, _events(t)).select("link_id", "n", "rmse", "mda", "baseline_rmse")
 
 
+def trend_forecast(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF, hours: int = 72, target: str | None = None) -> DataFrame:
+    """Forecast each link from a cutoff on, at the level of its last lasting shift and with bands from earlier forecasts' errors.
+
+    Only history before the cutoff counts. Writes each link's model, in the
+    stored layout, to ``<target>/models`` and the bands to ``<target>/bands``.
+    """
+    t = Tables(spark, data_dir)
+    target, events = target or work_dir(spark, "trend-forecast"), _events(t)
+    points = stored(fit_points(t.speed_history.filter(F.col("measurement_date") < ts_literal(to_datetime(cutoff)))), "hourly-points")
+    fitted = stored(trend.trend_models(points, events, cutoff), "trend-models")
+    latest = fitted.filter(F.col("as_of") == ts_literal(to_datetime(cutoff)))
+    write_table(latest.select(*M.MODEL_SCHEMA.fieldNames()), f"{target}/models")
+    write_table(trend.error_bands(fitted, points, events, cutoff), f"{target}/bands")
+    return trend.trend_forecast(read_models(spark, f"{target}/models"), spark.read.parquet(f"{target}/bands"), events, cutoff, hours)
+
+
 def forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit without each link's last 168 hourly points and compare the fit on them with the training mean."""
     t = Tables(spark, data_dir)

@@ -41,13 +41,13 @@ def normalized_rows(rows) -> list:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
-def _same(a, b) -> bool:
+def same_values(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(same_values(x, y) for x, y in zip(a, b))
     return a == b
 
 
@@ -66,4 +66,4 @@ def assert_same(df, con, sql: str) -> None:
     assert list(df.columns) == cols, (df.columns, cols)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert _same(a, b), (a, b)
+        assert same_values(a, b), (a, b)
