@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.word_bpe import WordBpe, load_word_bpe
+from roadflow.llm.quick_bpe import load_quick_bpe
+from roadflow.llm.word_bpe import WordBpe
 from roadflow.llm.word_hashes import FACTOR, mix, slices
 from roadflow.session import work_dir
 
@@ -125,14 +126,14 @@ def pack_alike(docs: DataFrame, tokenizer_file: str, end_token: int, sequence_le
     folder = work_dir(spark, "curve-packing")
 
     def code(batches):
-        bpe = load_word_bpe(tokenizer_file)
+        bpe = load_quick_bpe(tokenizer_file)
         for batch in slices(batches, 1):
-            coded = [np.append(bpe.encode(text or ""), end_token) for text in batch.column(1).to_pylist()]
+            coded = [np.append(ids, end_token) for ids in bpe.encode_all(batch.column(1).to_pylist())]
             ids = pa.array([x.astype(id_type(bpe)).tobytes() for x in coded], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(curve_places(coded)), ids], ["doc_id", "place", "ids"])
 
     def pieces(batches):
-        kind = id_type(load_word_bpe(tokenizer_file))
+        kind = id_type(load_quick_bpe(tokenizer_file))
         for batch in batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.frombuffer(ids.as_buffer(), kind)

@@ -75,8 +75,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, from differences of running sums. Spans are in order and don't overlap."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of each span, from differences of running sums. Spans are in order and don't overlap. numbers: one for each value of data."""
     out = np.empty(len(starts), np.uint64)
     low = 0
     while low < len(starts):
@@ -85,7 +85,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         size = int(ends[high - 1] - base)
         sums = np.zeros(size + 1, np.uint64)
         room = max(CHUNK, size) + 1
-        np.cumsum(BYTE_CODES[data[base : base + size]] * powers(int(FACTOR), room)[:size], out=sums[1:])
+        np.cumsum(numbers[data[base : base + size]] * powers(int(FACTOR), room)[:size], out=sums[1:])
         first, last = starts[low:high] - base, ends[low:high] - base
         out[low:high] = (sums[last] - sums[first]) * powers(int(INVERSE), room)[first]
         low = high
