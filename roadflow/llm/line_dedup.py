@@ -116,8 +116,9 @@ def repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documen
 def _with_drops(docs: DataFrame, id_column: str, text_column: str, shortest: int, least_documents: int, batches: int) -> DataFrame:
     """The documents and, in a last column, the keys of the lines that each is to lose."""
     texts = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
-    drops = repeated_lines(texts, shortest, least_documents, batches).groupBy("doc_id").agg(F.collect_set("key").alias("_drops")).withColumnRenamed("doc_id", "_holder")
-    return docs.join(drops, docs[id_column] == drops["_holder"], "left").select(*(docs[c] for c in docs.columns), "_drops")
+    name = "_" * (1 + max(map(len, docs.columns)))  # longer than any other, so it can't clash
+    drops = repeated_lines(texts, shortest, least_documents, batches).groupBy("doc_id").agg(F.collect_set("key").alias(name)).withColumnRenamed("doc_id", "_holder")
+    return docs.join(drops, docs[id_column] == drops["_holder"], "left").select(*(docs[c] for c in docs.columns), drops[name])
 
 
 def keep_lines(text: str | None, drops: list[bytes] | None, shortest: int) -> tuple[list[str], int]:
@@ -148,7 +149,10 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_do
 
 
 def remove_repeated_lines(docs: DataFrame, shortest: int = SHORTEST_LINE, least_documents: int = LEAST_DOCUMENTS, batches: int = BATCHES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """All rows and columns, with the same lines gone from the texts; a null text stays null."""
+    """All rows and columns, with the same lines gone from the texts.
+
+    A null text stays null, rows that repeat an id lose the same lines, and an empty table gives no rows.
+    """
     at = docs.columns.index(text_column)
 
     def clean(parts):
