@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.joins import if_small
+from roadflow.llm import joins
+from roadflow.llm.joins import if_small, with_keys
 from roadflow.llm.labelled import fold, learned_labels
 from roadflow.llm.word_hashes import lower_case, mix, slices, span_hashes, text_bytes, word_spans
 from roadflow.session import work_dir
@@ -123,6 +124,41 @@ class ChainModel:
         return np.stack([(s[before[1:]] - s[before[:-1]]) / words for s in sums], axis=1)
 
 
+def _uses(batches):
+    """How often each document has each word. Rows: row, doc_id, text; one without words makes a row without links."""
+    for batch in slices(batches, 2):
+        links, _, before = chains(batch.column(2))
+        document = np.repeat(np.arange(batch.num_rows), np.diff(before))
+        order = np.lexsort((links[-1], document))
+        document, links = document[order], links[:, order]
+        new = np.ones(len(order), bool)
+        new[1:] = (document[1:] != document[:-1]) | (links[-1, 1:] != links[-1, :-1])
+        first = np.flatnonzero(new)
+        silent = np.flatnonzero(np.diff(before) == 0)
+        rows = batch.select([0, 1]).take(pa.array(np.concatenate([document[first], silent])))
+        none = pa.nulls(len(silent), pa.int64())
+        words = [pa.concat_arrays([pa.array(x), none]) for x in links[:, first]]
+        times = np.concatenate([np.diff(np.append(first, len(order))), np.zeros(len(silent), np.int64)])
+        yield pa.RecordBatch.from_arrays([*rows.columns, *words, pa.array(times)], ["row", "doc_id", *CHAIN[1:], "n"])
+
+
+def joined_features(texts: DataFrame, values: DataFrame, names: list[str], folder: str) -> DataFrame:
+    """The features of ChainModel for a model of any size: words are looked up by joins. values: stored rows of chain_values."""
+    spark = texts.sparkSession
+    texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_uses, f"row long, doc_id long, {', '.join(f'{c} long' for c in CHAIN[1:])}, n long").write.parquet(f"{folder}/uses")
+    uses = spark.read.parquet(f"{folder}/uses")
+    unknown = values.filter("size = 0").agg(F.sum("value")).first()[0] or 0.0
+    words = uses.filter("link2 is not null").groupBy(*CHAIN[1:]).agg(F.count("*").alias("count"))
+    for size, link in enumerate(CHAIN[1:], 1):
+        words = words.join(values.filter(F.col("size") == size).select(F.col("link").alias(link), F.col("value").alias(f"value{size}")), link, "left")
+    known = F.coalesce(*(f"value{size}" for size in range(len(LINKS), 0, -1)), F.lit(unknown)).cast("double")
+    words.select("link2", "count", known.alias("difference")).write.parquet(f"{folder}/differences")
+    found = with_keys(uses.select("row", "doc_id", "link2", "n"), spark.read.parquet(f"{folder}/differences"), "link2")
+    difference = F.coalesce("difference", F.lit(0.0))
+    sums = [F.sum(F.col("n") * F.greatest(difference - level, F.lit(0.0))) for level in LEVELS] + [F.sum(F.col("n") * difference)]
+    return found.groupBy("row", "doc_id").agg(*((s / F.greatest(F.sum("n"), F.lit(1))).alias(name) for s, name in zip(sums, names))).drop("row")
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Weights and, last, the intercept, by Newton's steps on standardised features."""
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
@@ -163,8 +199,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
 
     names = [f"f{i}" for i in range(len(LEVELS) + 1)]
 
-    def measured(texts, words):
-        model = spark.sparkContext.broadcast(ChainModel(chain_values(words).toArrow()))
+    def measured(texts, words, step):
+        chain_values(words).write.parquet(f"{folder}/{step}/values")
+        values = spark.read.parquet(f"{folder}/{step}/values")
+        if values.count() > joins.BROADCAST_ROWS:
+            return joined_features(texts, values, names, f"{folder}/{step}")
+        model = spark.sparkContext.broadcast(ChainModel(values.toArrow()))
 
         def measure(batches):
             for batch in slices(batches, 1):
@@ -174,12 +214,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_column: str = "toxi
         return texts.mapInArrow(measure, "doc_id long, " + ", ".join(f"{n} double" for n in names))
 
     calibrating = learned.filter(late)
-    sample = measured(docs.join(calibrating.select("doc_id"), "doc_id"), words).join(calibrating, "doc_id")
+    sample = measured(docs.join(calibrating.select("doc_id"), "doc_id"), words, "calibration").join(calibrating, "doc_id")
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS).toPandas()
     if sample.label.nunique() < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     words = words.select(*CHAIN[1:], *((F.col(c) + F.col(f"late_{c}")).alias(c) for c in classes[:2]))
-    measured(docs, words).write.parquet(f"{folder}/features")
+    measured(docs, words, "scoring").write.parquet(f"{folder}/features")
     features = spark.read.parquet(f"{folder}/features")
     weights = fit_logistic(sample[names].to_numpy(), sample.label.to_numpy())
     total = sum((F.col(n) * float(w) for n, w in zip(names, weights)), F.lit(float(weights[-1])))

@@ -1,6 +1,7 @@
 """Learned scores of toxicity and quality on documents held out of learning."""
 
 import itertools
+import math
 import zlib
 
 import numpy as np
@@ -75,3 +76,50 @@ def test_words_of_every_learned_fold_count(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, label int")
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels, "label").collect()}
     assert scores[400] > scores[401]
+
+
+def plain_chain_values(words):
+    """Value by number of links and last link, for words of (link0, link1, link2, toxic, ordinary)."""
+    reached, out = {0: 0.0}, {}
+    for size in range(3):
+        count = {}
+        for *chain, toxic, ordinary in words:
+            own = count.setdefault((([0] + chain)[size], chain[size]), [0, 0])
+            own[0] += toxic
+            own[1] += ordinary
+        discounts = []
+        for c in (0, 1):
+            once, twice = (sum(n[c] == x for n in count.values()) for x in (1, 2))
+            discounts.append((once + 0.5) / (once + 2 * twice + 1))
+        following = {}
+        for parent in {p for p, _ in count}:
+            under = {link: n for (p, link), n in count.items() if p == parent}
+            classes = sum((n[0] > 0) + (n[1] > 0) for n in under.values())
+            total = [sum(n[c] for n in under.values()) for c in (0, 1)]
+            left = [discounts[c] * sum(n[c] > 0 for n in under.values()) / total[c] if total[c] else 1.0 for c in (0, 1)]
+            out[size, parent] = reached[parent] + math.log(left[0] / left[1])
+            for link, n in under.items():
+                chance = [max(n[c] - discounts[c], 0) / max(total[c], 1) + left[c] * ((n[0] > 0) + (n[1] > 0)) / classes for c in (0, 1)]
+                following[link] = reached[parent] + math.log(chance[0] / chance[1])
+        reached = following
+    return out | {(3, link): value for link, value in reached.items()}
+
+
+def test_chain_values_equal_a_plain_model(spark):
+    draw = np.random.default_rng(2)
+    words = {(a, 10 * a + b, 100 * a + 10 * b + c): (int(draw.poisson(1.5)), int(draw.poisson(3))) for a in range(1, 5) for b in range(3) for c in range(4)}
+    rows = [(*chain, *counts) for chain, counts in words.items() if sum(counts)]
+    got = toxicity.chain_values(spark.createDataFrame(rows, "link0 long, link1 long, link2 long, toxic long, ordinary long")).collect()
+    assert {(r.size, r.link): r.value for r in got} == pytest.approx(plain_chain_values(rows), abs=1e-5)
+
+
+def test_large_models_score_alike(spark, monkeypatch):
+    # made-up texts, with nulls, repeated rows and words that no label covers
+    texts = [f"{('kind', 'mean')[i % 2]} text{i} kindly meant " * (i % 3) for i in range(200)] + [None, "", "unseen"] * 2
+    docs = spark.createDataFrame([(i // 2 * 2 if i > 190 else i, t, "x", 1) for i, t in enumerate(texts)] + [(None, "mean", "x", 1)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(180)], "doc_id long, label int")
+    scores = []
+    for most in (toxicity.joins.BROADCAST_ROWS, 0):
+        monkeypatch.setattr(toxicity.joins, "BROADCAST_ROWS", most)
+        scores.append(sorted((r.doc_id or -1, r.score) for r in toxicity.score_toxicity(docs, labels, "label").collect()))
+    assert [x for row in scores[1] for x in row] == pytest.approx([x for row in scores[0] for x in row], abs=1e-4)
