@@ -383,13 +383,13 @@ def kpi_labels(status: DataFrame) -> DataFrame:
         return F.when(F.col(c).isNotNull(), F.format_string(f"%s {KMH}", F.col(c).cast("string")))
 
     def taken(c):
-        return F.when(F.col(f"{c}.link_id").isNotNull(), F.format_string("Taken in %s (Link ID: %s)", F.col(f"{c}.borough"), F.col(f"{c}.link_id").cast("string")))
+        return F.when(F.col(f"{c}.link_id").isNotNull(), F.format_string("on link %s, %s", F.col(f"{c}.link_id").cast("string"), F.col(f"{c}.borough")))
 
     return one.select(
         speed("min_kmh").alias("min_label"),
         speed("mean_kmh").alias("mean_label"),
         speed("max_kmh").alias("max_label"),
         taken("s").alias("slowest_caption"),
-        F.format_string("Average of %s observations", F.col("links").cast("string")).alias("links_caption"),
+        F.format_string("mean of %s links", F.col("links").cast("string")).alias("links_caption"),
         taken("f").alias("fastest_caption"),
     )

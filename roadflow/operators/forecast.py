@@ -245,8 +245,61 @@ def fit_models(points: DataFrame, events: DataFrame) -> DataFrame:
     the sample standard deviation of the training residuals. A small ridge
     penalty (not on the intercept) keeps the solve stable for short series.
     """
-    eq = normal_equations(points, events)
-    return eq.mapInPandas(_solver(N_FEATURES, MIN_POINTS_FOR_FULL_MODEL, RIDGE), MODEL_SCHEMA)
+    return solve_models(normal_equations(points, events))
+
+
+#: The trend feature of stored sums counts from here; a fit moves it to the link's first training hour.
+SUMS_FROM = "2020-01-01 00:00:00"
+FIT_SUMS = "link_id bigint, n bigint, first_ds timestamp_ntz, last_ds timestamp_ntz, sy double, syy double, xtx array<double>, xty array<double>"
+
+
+def day_sums(points: DataFrame, events: DataFrame) -> DataFrame:
+    """The sums that a fit needs, per link and date of its hourly points. They add up over any days."""
+    x = feature_columns(F.col("ds"), ts_literal(SUMS_FROM), F.col("weekend"), F.col("event"))
+    y = F.col("y")
+    return with_regressors(points, events).groupBy("link_id", F.to_date("ds").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        F.sum(y).alias("sy"),
+        F.sum(y * y).alias("syy"),
+        F.array(*[F.sum(x[i] * x[j]) for i, j in _pairs()]).alias("xtx"),
+        F.array(*[F.sum(x[i] * y) for i in range(N_FEATURES)]).alias("xty"),
+    )
+
+
+def equations_from_sums(sums: DataFrame) -> DataFrame:
+    """The normal equations of each link from the sums of its days, as :func:`normal_equations` has them.
+
+    With the trend counted from c later, x1 becomes x1 - c, and each sum with it follows from those without.
+    """
+    pairs = _pairs()
+    totals = sums.groupBy("link_id").agg(
+        F.sum("n").alias("n"),
+        F.min("first_ds").alias("train_start"),
+        F.max("last_ds").alias("train_end"),
+        F.sum("sy").alias("sy"),
+        F.sum("syy").alias("syy"),
+        F.array(*[F.sum(F.col("xtx")[k]) for k in range(len(pairs))]).alias("a"),
+        F.array(*[F.sum(F.col("xty")[i]) for i in range(N_FEATURES)]).alias("b"),
+    )
+    c = hours_between(ts_literal(SUMS_FROM), "train_start") / HOURS_PER_YEAR
+    place = {pair: k for k, pair in enumerate(pairs)}
+    a = lambda i, j: F.col("a")[place[min(i, j), max(i, j)]]
+
+    def moved(i, j):
+        if (i, j) == (1, 1):
+            return a(1, 1) - 2 * c * a(0, 1) + c * c * a(0, 0)
+        other = j if i == 1 else i if j == 1 else None
+        return a(i, j) if other is None else a(1, other) - c * a(0, other)
+
+    xty = [F.col("b")[i] - c * F.col("b")[0] if i == 1 else F.col("b")[i] for i in range(N_FEATURES)]
+    return totals.select("link_id", "n", "train_start", "train_end", "sy", "syy", F.array(*[moved(i, j) for i, j in pairs]).alias("xtx"), F.array(*xty).alias("xty"))
+
+
+def solve_models(equations: DataFrame) -> DataFrame:
+    """One model per link from its normal equations."""
+    return equations.mapInPandas(_solver(N_FEATURES, MIN_POINTS_FOR_FULL_MODEL, RIDGE), MODEL_SCHEMA)
 
 
 # ---------------------------------------------------------------- scoring

@@ -1,10 +1,13 @@
-"""Speed counts per link and hour, from which the quantiles of any period follow exactly.
+"""Tables derived from the history day by day, and speed counts from which the quantiles of any period follow exactly.
 
 Counts add up: those of a period are the sum of those of its hours, whatever
-the period. The summary is kept by day, together with a fingerprint of the
-day's readings, so bringing it up to date counts only days that have changed.
+the period. A derived table is kept with a fingerprint of each day's readings,
+so bringing it up to date reads only days that have changed.
 """
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from roadflow.operators.history import DEFAULT_K, fences_beyond
 from roadflow.sources.sinks import SnapshotTable, write_table
 
 DAYS = "reading_date date, readings bigint, fingerprint bigint, version int"
-HOURS = "link_id bigint, ds timestamp_ntz, speeds map<double, bigint>, reading_date date, version int"
+HOURS = "link_id bigint, ds timestamp_ntz, speeds map<double, bigint>"
 
 
 def day_fingerprints(history: DataFrame) -> DataFrame:
@@ -27,51 +30,68 @@ def day_fingerprints(history: DataFrame) -> DataFrame:
 def hour_counts(history: DataFrame) -> DataFrame:
     """Per link and clock hour with readings, how many readings have each speed."""
     speeds = history.groupBy("link_id", hour_start("measurement_date").alias("ds"), "speed").agg(F.count(F.lit(1)).alias("n"))
-    return speeds.groupBy("link_id", "ds").agg(F.map_from_entries(F.collect_list(F.struct("speed", "n"))).alias("speeds"))
+    hours = speeds.groupBy("link_id", "ds").agg(F.map_from_entries(F.collect_list(F.struct("speed", "n"))).alias("speeds"))
+    return hours.withColumn("reading_date", F.to_date("ds"))
 
 
-class SpeedSummary:
-    """Speed counts of a history under a root folder.
+class DailyTable:
+    """What ``derive`` makes of the readings of each day, under a root folder.
 
-    A day's counts are written as a new version, which counts from when the
-    table of days names it. An update that is stopped leaves the last state.
+    derive takes readings of whole days and returns the columns of ``schema``
+    and reading_date. A day's rows are written as a new version, which counts
+    from when the table of days names it: an update that is stopped leaves the
+    last state.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.hours = f"{root.rstrip('/')}/hours"
-        self.days = SnapshotTable(spark, f"{root.rstrip('/')}/days")
+    def __init__(self, spark: SparkSession, root: str, schema: str, derive: Callable[[DataFrame], DataFrame]):
+        self.spark, self.schema, self.derive = spark, schema, derive
+        self.root = root.rstrip("/")
+        self.days = SnapshotTable(spark, f"{self.root}/days")
 
-    def update(self, history: DataFrame) -> list:
-        """Bring the summary up to date with a history; returns the dates that were counted anew."""
+    def update(self, history: DataFrame) -> list[dt.date]:
+        """Bring the table up to date with a history; returns the dates that were derived anew."""
         version = (self.days.latest_batch() or 0) + 1
-        known = self.days.read(DAYS)
-        same = ["reading_date", "readings", "fingerprint"]
-        current = day_fingerprints(history).join(known, same, "left")
-        write_table(current.withColumn("changed", F.col("version").isNull()).withColumn("version", F.coalesce("version", F.lit(version))), f"{self.hours}-{version}-days")
-        current = self.spark.read.parquet(f"{self.hours}-{version}-days")
+        compared = day_fingerprints(history).join(self.days.read(DAYS), ["reading_date", "readings", "fingerprint"], "left")
+        write_table(compared.withColumn("changed", F.col("version").isNull()).withColumn("version", F.coalesce("version", F.lit(version))), f"{self.root}/compared/{version}")
+        compared = self.spark.read.parquet(f"{self.root}/compared/{version}")
         # one row per date
-        changed = [r.reading_date for r in current.filter("changed").select("reading_date").orderBy("reading_date").collect()]
+        changed = [r.reading_date for r in compared.filter("changed").select("reading_date").orderBy("reading_date").collect()]
         if changed:
-            date = F.to_date("measurement_date")
-            ts = F.col("measurement_date")
-            rows = history.filter((ts >= ts_literal(to_datetime(changed[0]))) & (F.to_date("measurement_date") <= F.lit(changed[-1])))
-            rows = rows.join(current.filter("changed").select("reading_date"), date == F.col("reading_date"), "left_semi")
-            counted = hour_counts(rows).withColumn("reading_date", F.to_date("ds")).withColumn("version", F.lit(version))
-            write_table(counted.hint("rebalance", "reading_date"), f"{self.hours}/version={version}", ["reading_date"])
-        self.days.write(current.select("reading_date", "readings", "fingerprint", "version"), version)
+            # the range reaches the scan, so files and row groups of other days aren't read
+            ts, after = F.col("measurement_date"), to_datetime(changed[-1]) + dt.timedelta(days=1)
+            rows = history.filter((ts >= ts_literal(to_datetime(changed[0]))) & (ts < ts_literal(after)))
+            rows = rows.join(compared.filter("changed").select("reading_date"), F.to_date(ts) == F.col("reading_date"), "left_semi")
+            write_table(self.derive(rows).hint("rebalance", "reading_date"), f"{self.root}/rows/version={version}", ["reading_date"])
+        self.days.write(compared.select("reading_date", "readings", "fingerprint", "version"), version)
         return changed
 
+    def read(self, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+        """The rows of all days, or of those from first to last."""
+        schema = f"{self.schema}, reading_date date, version int"
+        days = self.days.read(DAYS).select("reading_date", "version")
+        if days.isEmpty():
+            return self.spark.createDataFrame([], schema).drop("version")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows")
+        if first is not None:
+            rows = rows.filter(F.col("reading_date") >= F.lit(first))
+        if last is not None:
+            rows = rows.filter(F.col("reading_date") <= F.lit(last))
+        return rows.join(days, ["reading_date", "version"]).drop("version")
+
+
+class SpeedSummary(DailyTable):
+    """How many readings have each speed, by link and hour."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, HOURS, hour_counts)
+
     def counts(self, start=None, end=None) -> DataFrame:
         """link_id, ds, speed and n (readings with that speed in the hour) from start to before end, both whole hours."""
-        days = self.days.read(DAYS).select("reading_date", "version")
-        if self.days.read(DAYS).isEmpty():
-            return self.spark.createDataFrame([], "link_id long, ds timestamp_ntz, speed double, n long")
-        rows = self.spark.read.schema(HOURS).parquet(self.hours).join(days, ["reading_date", "version"])
+        rows = self.read(start and to_datetime(start).date(), end and to_datetime(end).date())
         if start is not None:
-            rows = rows.filter((F.col("ds") >= ts_literal(to_datetime(start))) & (F.col("reading_date") >= F.lit(to_datetime(start).date())))
+            rows = rows.filter(F.col("ds") >= ts_literal(to_datetime(start)))
         if end is not None:
-            rows = rows.filter((F.col("ds") < ts_literal(to_datetime(end))) & (F.col("reading_date") <= F.lit(to_datetime(end).date())))
+            rows = rows.filter(F.col("ds") < ts_literal(to_datetime(end)))
         return rows.select("link_id", "ds", F.explode("speeds").alias("speed", "n"))
 
 

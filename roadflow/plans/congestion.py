@@ -313,9 +313,9 @@ CONGESTION_KPI_LABELS_SQL = (
     "WITH c AS (" + LIVE_CONGESTION_SQL + "), k AS (" + CONGESTION_KPIS_SQL + "), e AS (" + EXTREME_LINKS_SQL + ") "
     "SELECT k.min_kmh::VARCHAR || ' km/h' AS min_label, k.mean_kmh::VARCHAR || ' km/h' AS mean_label, "
     "k.max_kmh::VARCHAR || ' km/h' AS max_label, "
-    "(SELECT 'Taken in ' || borough || ' (Link ID: ' || link_id::VARCHAR || ')' FROM e WHERE which = 'slowest') AS slowest_caption, "
-    "'Average of ' || k.links::VARCHAR || ' observations' AS links_caption, "
-    "(SELECT 'Taken in ' || borough || ' (Link ID: ' || link_id::VARCHAR || ')' FROM e WHERE which = 'fastest') AS fastest_caption FROM k"
+    "(SELECT 'on link ' || link_id::VARCHAR || ', ' || borough FROM e WHERE which = 'slowest') AS slowest_caption, "
+    "'mean of ' || k.links::VARCHAR || ' links' AS links_caption, "
+    "(SELECT 'on link ' || link_id::VARCHAR || ', ' || borough FROM e WHERE which = 'fastest') AS fastest_caption FROM k"
 )
 
 CONGESTION_EPISODES_SQL = (

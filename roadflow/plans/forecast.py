@@ -11,6 +11,7 @@ from roadflow.operators import trend
 from roadflow.operators.history import hourly_median
 from roadflow.operators.ranking import stored
 from roadflow.operators.readings import clean_feed, one_per_reading
+from roadflow.operators.summaries import DailyTable
 from roadflow.plans.history import HOURLY_MEDIAN_SQL
 from roadflow.plans.sql import FEED_READINGS
 from roadflow.session import work_dir
@@ -93,6 +94,28 @@ def fit_forecast_models(spark: SparkSession, data_dir: str, target: str | None =
     return store.read()
 
 
+def fit_sums(spark: SparkSession, root: str, events: DataFrame) -> DailyTable:
+    """The stored sums of each link and day that a fit needs.
+
+    They hold the event hours known when a day was last counted.
+    """
+    return DailyTable(spark, root, M.FIT_SUMS, lambda rows: M.day_sums(fit_points(rows), events))
+
+
+def refit_from_sums(spark: SparkSession, data_dir: str, sums: str | None = None, target: str | None = None) -> DataFrame:
+    """Fit all models from sums stored by link and day, after counting the days that have changed.
+
+    With the same ``sums`` folder, a daily refit reads the new day's readings
+    only. The models equal those of :func:`fit_forecast_models`.
+    """
+    t = Tables(spark, data_dir)
+    table = fit_sums(spark, sums or work_dir(spark, "fit-sums"), _events(t))
+    table.update(t.speed_history)
+    store = ModelStore(spark, target or work_dir(spark, "forecast_models"))
+    store.replace(M.solve_models(M.equations_from_sums(table.read())))
+    return store.read()
+
+
 class ModelStore:
     """Model table keyed by link; each write replaces the models of the links it holds.
 

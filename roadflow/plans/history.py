@@ -9,6 +9,8 @@ from roadflow.operators import congestion as C
 from roadflow.operators import history as H
 from roadflow.operators.quantiles import DEFAULT_ACCURACY, approx_quantile
 from roadflow.operators.ranking import stored
+from roadflow.session import work_dir
+from roadflow.sources.sinks import write_table
 from roadflow.sources.tables import Tables
 
 
@@ -82,9 +84,15 @@ def explore_history(
     )
 
 
-def history_explorer(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Summary row of the history page job for one link (default link 1)."""
-    return explore_history(spark, data_dir, **params).summary
+def history_explorer(spark: SparkSession, data_dir: str, target: str | None = None, **params) -> DataFrame:
+    """Summary row of the history page job for one link (default link 1).
+
+    The page's rows are written to ``<target>/page``, the histogram to ``<target>/histogram``.
+    """
+    target, found = target or work_dir(spark, "history_explorer"), explore_history(spark, data_dir, **params)
+    write_table(found.page, f"{target}/page")
+    write_table(found.histogram, f"{target}/histogram")
+    return found.summary
 
 
 def hourly_median(spark: SparkSession, data_dir: str, since=None) -> DataFrame:

@@ -99,9 +99,16 @@ def history_dedup(spark: SparkSession, data_dir: str, target: str | None = None)
     return spark.read.parquet(target)
 
 
-def history_measurement_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-independent bigint key of every distinct stored reading."""
-    return I.measurement_ids(Tables(spark, data_dir).speed_history)
+def history_measurement_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Order-independent bigint key of every distinct stored reading.
+
+    Writes the keys to ``<target>/keys``, and readings whose key another one has, too, to ``<target>/collisions``.
+    """
+    target = target or work_dir(spark, "measurement_ids")
+    write_table(I.measurement_ids(Tables(spark, data_dir).speed_history), f"{target}/keys")
+    keyed = spark.read.parquet(f"{target}/keys")
+    write_table(I.key_collisions(keyed), f"{target}/collisions")
+    return keyed
 
 
 def measurement_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

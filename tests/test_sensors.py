@@ -155,3 +155,20 @@ def test_forecast_follows_a_new_level_and_nothing_later(spark, data_root, scratc
         assert all(r.yhat_lower <= r.yhat <= r.yhat_upper for r in rows)
         means.append({k: np.mean([r.yhat for r in rows if r.link_id == k]) for k in {r.link_id for r in rows}})
     assert 7 <= means[1][1] - means[0][1] <= 13
+
+
+def test_refit_after_a_new_day_reads_that_day_only(spark, data_root, scratch):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    events = forecast.event_hours(spark, t.data_dir)
+    sums = forecast.fit_sums(spark, f"{scratch}/sums", events)
+    last = "measurement_date >= timestamp_ntz '2022-02-15 00:00:00'"
+    sums.update(t.speed_history.filter(f"not ({last})"))
+    assert sums.update(t.speed_history) == [dt.date(2022, 2, 15)]
+    got = {r.link_id: r for r in forecast.refit_from_sums(spark, t.data_dir, sums=f"{scratch}/sums").collect()}
+    want = forecast.fit_forecast_models(spark, t.data_dir).collect()
+    assert {*got} == {r.link_id for r in want}
+    for r in want:
+        own = got[r.link_id]
+        assert (own.train_start, own.train_end) == (r.train_start, r.train_end)
+        assert own.coefficients == pytest.approx(r.coefficients, rel=1e-5, abs=1e-5)
+        assert own.sigma == pytest.approx(r.sigma, rel=1e-6)
