@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.llm.joins import if_small
+
 
 def paired_parts(rows: DataFrame, keys: list[str], id_column: str, part: int, weight: Column | None = None, most: int = 1) -> DataFrame:
     """The rows of each group, sorted into blocks of about two parts each.
@@ -17,7 +19,7 @@ def paired_parts(rows: DataFrame, keys: list[str], id_column: str, part: int, we
     A part has about part rows, or fewer if their weights would add up to over most.
     """
     parts = F.greatest(F.ceil(F.count("*") / part), F.ceil(F.sum(F.lit(0) if weight is None else weight) / most)).cast("int")
-    large = rows.groupBy(*keys).agg(parts.alias("parts")).filter("parts > 1")
+    large = if_small(rows.groupBy(*keys).agg(parts.alias("parts")).filter("parts > 1"))
     dealt = rows.join(large, keys, "left").fillna(1, ["parts"]).withColumn("own", F.pmod(F.hash(id_column), "parts"))
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     side = F.when(F.col("own") < F.col("met"), 1).when(F.col("own") > F.col("met"), 2).otherwise(0)

@@ -34,7 +34,7 @@ FORM_FACTOR = 2
 GROUPS = ("e", "t", "a", "n", "i", "o", "r", "h", "s", "d", "l", "u", "gw", "bcm", "fpvy")
 LEVELS = len(GROUPS) + 1
 #: Levels that deal words over tasks.
-DEALT = 4
+DEALT = 6
 #: Words of a part of the trie that a task holds, twice at most.
 PART = 50_000
 #: Pairs of nodes or words that are compared at once.
