@@ -186,7 +186,8 @@ def audit_sources(docs: DataFrame, lang_column: str = "lang", source_column: str
     parts = pairs.selectExpr(*pair, "terms * neither as value")
     parts = parts.unionAll(pairs.join(held, ["lang", "source"]).selectExpr(*pair, f"times * ({divergence('p', 'item_unused')} - neither)"))
     parts = parts.unionAll(pairs.join(held.withColumnRenamed("source", "item"), ["lang", "item"]).selectExpr(*pair, f"times * ({divergence('unused', 'p')} - neither)"))
-    tree = shares.groupBy("lang", "path").agg(F.count("*").alias("times")).repartitionByRange("lang", "path").sortWithinPartitions("lang", "path")
+    # the first sources of a path are enough to keep rows that begin alike together
+    tree = shares.groupBy("lang", "path").agg(F.count("*").alias("times")).repartitionByRange("lang", F.slice("path", 1, 3)).sortWithinPartitions("lang", "path")
     parts = parts.unionAll(tree.mapInArrow(_correct, CORRECTED))
     apart = parts.groupBy(*pair).agg(F.sum(F.col("value").cast("decimal(38,0)")).cast("long").alias("value")).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
 
