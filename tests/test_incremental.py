@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import incremental as I
 from roadflow.plans import incremental as P
+from roadflow.schemas import READING
 from roadflow.sources.tables import Tables
 
 
@@ -95,3 +96,14 @@ def test_small_caps_and_pages_match_sql(spark, data_root):
     newest = C.newest(PC.trailing_readings(spark, d), 9)
     assert_same(newest, con, PC.NEWEST_READINGS_SQL.replace("<= 50000", "<= 9"))
     assert FEED_READINGS
+
+
+def test_stored_keys_are_not_collected_on_the_driver(spark, scratch, capsys):
+    at = dt.datetime(2022, 2, 15, 18)
+    rows = [(link, 20.0, 60, at + dt.timedelta(minutes=link)) for link in range(6)]
+    spark.createDataFrame(rows[:4], READING).write.parquet(scratch)
+    new = I.not_stored(spark.createDataFrame(rows, READING), spark.read.parquet(scratch))
+    capsys.readouterr()
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert keys(new) == [(r[0], r[3]) for r in rows[4:]]
