@@ -67,6 +67,13 @@ def test_bulk_csv_reader_by_header_name(spark, scratch):
     assert [(r.link_id, r.speed, r.travel_time, r.measurement_date) for r in loaded] == [(7, 18.4, 60, dt.datetime(2022, 2, 17, 0, 30))]
 
 
+def test_compressed_exports_are_read_as_text(spark, scratch):
+    rows = [("7", "18.4"), ("8", "20.1")]
+    for codec in ("none", "gzip", files.ZSTD_CODEC):
+        spark.createDataFrame(rows, "id string, speed string").coalesce(1).write.mode("append").option("compression", codec).csv(scratch, header=True)
+    assert sorted((r.id, r.speed) for r in files.read_bulk_csv(spark, scratch).collect()) == sorted(rows * 3)
+
+
 def test_rejects_and_loaded_rows_cover_the_export(spark, data_root, scratch):
     from pyspark.sql import functions as F
 
